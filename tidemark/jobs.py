@@ -349,3 +349,85 @@ def search_probe(spark, base):
 
 def search_response_summary(spark, base):
     return Q.search_response_summary(_responses(spark, base))
+
+
+# ---- jobs that write ------------------------------------------------------------------------------
+
+def _staged_snapshot_rows(spark, base) -> str:
+    """price_snapshot rows written once to a staged table partitioned by snapshot_id."""
+    from tidemark.plans.history_store import write_partitions
+    path = S.work_dir(spark, "staged-snapshot-rows")
+    write_partitions(price_snapshot(spark, base), path)
+    return path
+
+
+def create_log_csv(spark, base):
+    """Create a CSV log from the earliest snapshot with rows and read it back."""
+    from tidemark.plans import csv_log
+    from tidemark.plans.history_store import read_history
+    staged = read_history(spark, _staged_snapshot_rows(spark, base))
+    first = staged.agg(F.min("snapshot_id")).first()[0]
+    path = S.work_dir(spark, "price-log")
+    csv_log.create_log_csv(staged.where(F.col("snapshot_id") == first), path)
+    return csv_log.read_log_csv(spark, path)
+
+
+def append_log_csv(spark, base):
+    """Create the CSV log, append each later snapshot in snapshot_id order, read the whole log back."""
+    from tidemark.plans import csv_log
+    from tidemark.plans.history_store import read_history
+    staged = read_history(spark, _staged_snapshot_rows(spark, base))
+    ids = [r[0] for r in staged.select("snapshot_id").distinct().orderBy("snapshot_id").collect()]
+    path = S.work_dir(spark, "price-log")
+    for i, sid in enumerate(ids):
+        batch = staged.where(F.col("snapshot_id") == sid)
+        (csv_log.create_log_csv if i == 0 else csv_log.append_log_csv)(batch, path)
+    return csv_log.read_log_csv(spark, path)
+
+
+def backfill_history(spark, base):
+    """Ingest every landed snapshot into a partitioned history (twice, to show it is idempotent)."""
+    from tidemark.plans.history_store import read_history
+    from tidemark.plans.ingestion import backfill_history as run
+    objects, landed = _in(spark, base)
+    root = S.work_dir(spark, "backfill")
+    for attempt in range(2):
+        run(spark, objects, landed, f"{root}/history", f"{root}/quarantine", f"{root}/corrupt",
+            f"{root}/staging-{attempt}")
+    return read_history(spark, f"{root}/history")
+
+
+def run_ingestion(spark, base, request_id: int | None = None, on_error: str = "quarantine"):
+    """The daily run for one manifest response (by default the latest one whose payload landed)."""
+    from tidemark.plans.history_store import read_history
+    from tidemark.plans import ingestion as I
+    objects, landed = _in(spark, base)
+    resp = T.api_responses(spark, base)
+    if request_id is None:
+        ok = M.select_payload(M.resolve_download_uri(resp), landed).where(~F.col("missing"))
+        latest = (ok.join(resp.select("request_id", "requested_at").dropDuplicates(["request_id"]), "request_id")
+                  .orderBy(F.col("requested_at").desc(), F.col("request_id").desc()).first())
+        request_id = latest["request_id"]
+    root = S.work_dir(spark, "daily-run")
+    I.run_ingestion(spark, resp, landed, objects, request_id, f"{root}/history",
+                    f"{root}/quarantine", on_error=on_error)
+    from tidemark.schemas import SNAPSHOT_ROW
+    hist = f"{root}/history"
+    if not _exists(spark, hist):
+        return spark.createDataFrame([], SNAPSHOT_ROW)
+    return read_history(spark, hist)
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_landed_layouts(spark, base):
+    """Write every landed file in its JSON layout, read the files back, and report each file."""
+    from tidemark.sources import card_files
+    objects, landed = _in(spark, base)
+    path = S.work_dir(spark, "landed-files")
+    card_files.write_card_files(objects, landed, path)
+    return card_files.card_file_summary(spark, objects, landed, path)
