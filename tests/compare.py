@@ -2,64 +2,79 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("card_objects", "landed_files", "price_log", "api_responses", "search_requests")
 
 
-def duck(base: str, sql: str) -> pd.DataFrame:
+def duck(base: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime().replace(microsecond=v.microsecond)
-    if hasattr(v, "tolist") and not isinstance(v, str):
-        return tuple(_norm(x) for x in v.tolist())
+        return v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows(df: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _k(x):
+    if isinstance(x, float):
+        return f"{round(x, 6) + 0.0:.6f}"
+    if isinstance(x, tuple):
+        return tuple(_k(y) for y in x)
+    return str(x)
+
+
+def _key(r):
+    return tuple((x is None, _k(x)) for x in r)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
-def spark_rows(sdf) -> pd.DataFrame:
-    return sdf.toPandas()
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_bag(spark_df, duck_df: pd.DataFrame, label: str = ""):
+def assert_same_bag(spark_df, expected, label: str = ""):
     cols = list(spark_df.columns)
-    assert list(duck_df.columns) == cols, f"{label}: columns {list(duck_df.columns)} != {cols}"
-    a = rows(spark_rows(spark_df), cols)
-    b = rows(duck_df, cols)
-    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from DuckDB"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not diffs, f"{label}: first differing rows {diffs[:3]}"
+    exp_cols, exp_rows = expected
+    assert list(exp_cols) == cols, f"{label}: columns {list(exp_cols)} != {cols}"
+    a = normalized(tuple(r) for r in spark_df.collect())
+    b = normalized(exp_rows)
+    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} expected"
+    diffs = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
+    assert not diffs, f"{label}: {len(diffs)} differing rows, first {diffs[:3]}"
