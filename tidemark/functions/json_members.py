@@ -22,6 +22,17 @@ def parse_card(body: Column | str, schema=CARD_PARSE_SCHEMA) -> Column:
                                       "mode": "PERMISSIVE"})
 
 
+# Parse schema that builds no member values: enough to tell whether a body is one JSON object.
+_PROBE_SCHEMA = "_probe STRING, _corrupt_record STRING"
+
+
+def body_is_object(body: Column) -> Column:
+    """True when the body is one complete JSON object, without decoding its members."""
+    parsed = F.from_json(body, _PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
+                                             "mode": "PERMISSIVE"})
+    return is_object(parsed, body)
+
+
 def is_object(parsed: Column, body: Column) -> Column:
     """True when the body is one complete JSON object."""
     return (parsed.isNotNull() & parsed["_corrupt_record"].isNull()

@@ -24,13 +24,23 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= F.lit(_MAX))
 
 
+def price_text_value(text: Column) -> Column:
+    """Double value of a price text that looks like a number; may be infinite (check with is_finite)."""
+    return F.when(text.rlike(NUMBER), F.trim(text).try_cast("double"))
+
+
 def parse_price_text(text: Column) -> Column:
-    """Double value of a price text, or null when the text is malformed or not finite."""
-    value = F.when(text.rlike(NUMBER), F.trim(text).try_cast("double"))
+    """Double value of a price text, or null when the text is malformed or not finite.
+
+    Prefer ``price_text_value`` followed by ``is_finite`` on the resulting
+    column in plans, so the cast is evaluated once.
+    """
+    value = price_text_value(text)
     return F.when(is_finite(value), value)
 
 
-def _is_number_type(t: Column) -> Column:
+def is_number_type(t: Column) -> Column:
+    """Variant type names of JSON numbers."""
     return (t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
             | t.startswith("DECIMAL"))
 
@@ -44,4 +54,4 @@ def parse_price_variant(usd: Column) -> Column:
     as_text = parse_price_text(F.variant_get(usd, "$", "string"))
     as_number = F.try_variant_get(usd, "$", "double")
     return (F.when(t == F.lit("STRING"), as_text)
-            .when(_is_number_type(t), F.when(is_finite(as_number), as_number)))
+            .when(is_number_type(t), F.when(is_finite(as_number), as_number)))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json_members as J
-from tidemark.functions.prices import parse_price_variant
+from tidemark.functions.prices import NUMBER, is_finite, is_number_type
 from tidemark.schemas import CARD_FIELDS, CATALOGUE_FIELDS
 
 _P = "_card"
@@ -38,28 +38,67 @@ def decode_cards(objects: DataFrame, extra_fields: bool = False) -> DataFrame:
     prices_kind (absent, null, object, other), usd_member (variant),
     usd_text, priced, usd (parsed price or null), and with ``extra_fields``
     also lang, released_at and oracle_id.
+
+    The work is split into successive projections, each computing its
+    values once from plain columns of the previous one, so no costly
+    expression is repeated inside a generated stage.
     """
-    df = objects.withColumn(_P, J.parse_card(F.col("body")))
-    obj = J.is_object(F.col(_P), F.col("body"))
-    df = df.withColumn("is_object", obj)
-    fields = CATALOGUE_FIELDS + ("id",) if extra_fields else CARD_FIELDS
-    for f in dict.fromkeys(fields):
-        df = df.withColumn(f, F.when(obj, J.string_member(_m(f))))
-    for f in CARD_FIELDS:
-        df = df.withColumn(f"absent_{f}", obj & _m(f).isNull())
-    prices = _m("prices")
+    keep = list(objects.columns)
+    fields = tuple(dict.fromkeys((CATALOGUE_FIELDS + ("id",)) if extra_fields else CARD_FIELDS))
+    members = tuple(dict.fromkeys(fields + CARD_FIELDS))
+    # 1. parse once
+    df = objects.select(*keep, J.parse_card(F.col("body")).alias(_P))
+    # 2. object test and raw members
+    df = df.select(*keep, J.is_object(F.col(_P), F.col("body")).alias("is_object"),
+                   *[_m(f).alias(f"_v_{f}") for f in members], _m("prices").alias("_prices"))
+    # 3. member texts, absence flags, the type of prices
+    obj = F.col("is_object")
+    df = df.select(*keep, "is_object",
+                   *[F.when(obj, J.string_member(F.col(f"_v_{f}"))).alias(f) for f in fields],
+                   *[(obj & F.col(f"_v_{f}").isNull()).alias(f"absent_{f}") for f in CARD_FIELDS],
+                   "_prices", J.vtype(F.col("_prices")).alias("_ptype"))
+    carried = keep + ["is_object", *fields, *[f"absent_{f}" for f in CARD_FIELDS]]
+    # 4. kind of prices and the usd member
+    prices = F.col("_prices")
     kind = (F.when(~obj, F.lit(None).cast("string"))
             .when(prices.isNull(), "absent")
             .when(F.is_variant_null(prices), "null")
-            .when(J.is_object_variant(prices), "object")
+            .when(F.col("_ptype").startswith("OBJECT"), "object")
             .otherwise("other"))
-    df = df.withColumn("prices_kind", kind)
-    usd_member = F.when(F.col("prices_kind") == "object", F.variant_get(prices, "$.usd", "variant"))
-    df = df.withColumn("usd_member", usd_member)
-    df = df.withColumn("usd_text", J.literal_text(F.col("usd_member")))
-    df = df.withColumn("priced", F.coalesce(F.col("usd_text").isNotNull(), F.lit(False)))
-    df = df.withColumn("usd", F.when(F.col("priced"), parse_price_variant(F.col("usd_member"))))
-    return df.drop(_P)
+    df = df.select(*carried, kind.alias("prices_kind"),
+                   F.when(F.col("_ptype").startswith("OBJECT"),
+                          F.variant_get(prices, "$.usd", "variant")).alias("usd_member"))
+    carried += ["prices_kind", "usd_member"]
+    # 5. type and text of the usd member
+    u = F.col("usd_member")
+    df = df.select(*carried, J.vtype(u).alias("_utype"),
+                   F.when(u.isNotNull() & ~F.is_variant_null(u), F.lit(True)).otherwise(F.lit(False)).alias("priced"))
+    carried += ["priced"]
+    t = F.col("_utype")
+    as_string = F.variant_get(u, "$", "string")
+    df = df.select(*carried, "_utype",
+                   F.when(~F.col("priced"), F.lit(None).cast("string"))
+                   .when(t == F.lit("STRING"), as_string).otherwise(F.to_json(u)).alias("usd_text"))
+    carried += ["usd_text"]
+    # 6. the value: a valid price text or a JSON number
+    raw = (F.when(~F.col("priced"), F.lit(None).cast("double"))
+           .when(t == F.lit("STRING"),
+                 F.when(F.col("usd_text").rlike(NUMBER), F.trim(F.col("usd_text")).try_cast("double")))
+           .when(is_number_type(t), F.try_variant_get(u, "$", "double")))
+    df = df.select(*carried, raw.alias("_usd_raw"))
+    df = df.select(*carried, F.when(is_finite(F.col("_usd_raw")), F.col("_usd_raw")).alias("usd"))
+    return fence(df)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Emit each row through a one-row generator so later filters stay above the decoding.
+
+    Catalyst pushes a filter below projections by substituting their
+    expressions, which would re-evaluate the JSON parse inside the filter.
+    Filters on a generator's output cannot move below the generator, so the
+    decoding runs once per row and filters test its finished columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def reject_reason(df: DataFrame) -> Column:

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.prices import parse_price_text
-from tidemark.functions.stamps import log_text, parse_log_text, snapshot_id_of
+from tidemark.functions.prices import is_finite, price_text_value
+from tidemark.functions.stamps import LOG_FORMAT, log_text, parse_log_text, snapshot_id_of
 
 LOG_COLUMNS = ("timestamp", "name", "id", "collector_number", "set", "rarity", "usd")
 
@@ -37,8 +37,12 @@ def _is_cut():
 
 def judge_log(log: DataFrame) -> DataFrame:
     """Each log line with observed_at, the parsed usd value and a reject ``reason``."""
-    df = (log.withColumn("observed_at", parse_log_text(F.col("timestamp")))
-             .withColumn("usd_value", parse_price_text(F.col("usd"))))
+    df = log.select(*log.columns, F.try_to_timestamp(F.col("timestamp"), F.lit(LOG_FORMAT)).alias("_ts"),
+                    price_text_value(F.col("usd")).alias("_usd_raw"))
+    df = df.select(*log.columns, "_usd_raw",
+                   F.when(log_text(F.col("_ts")) == F.col("timestamp"), F.col("_ts")).alias("observed_at"))
+    df = df.select(*log.columns, "observed_at",
+                   F.when(is_finite(F.col("_usd_raw")), F.col("_usd_raw")).alias("usd_value"))
     reason = (F.when(F.coalesce(_all_equal(), F.lit(False)), F.lit("header"))
               .when(_is_cut(), F.lit("cut_line"))
               .when(F.col("observed_at").isNull(), F.lit("bad_timestamp"))

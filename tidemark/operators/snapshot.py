@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.stamps import log_text, snapshot_time
 from tidemark.operators.cards import decode_cards, reject_reason
 from tidemark.schemas import CARD_FIELDS
-from tidemark.functions.json_members import is_object, parse_card
+from tidemark.functions.json_members import body_is_object
 from tidemark.sources.landings import counted_files, dedupe_landings
 
 OBSERVATION_COLUMNS = ("timestamp", "name", "id", "collector_number", "set", "rarity", "usd")
@@ -32,22 +32,25 @@ def counted_objects(objects: DataFrame, landed: DataFrame) -> DataFrame:
     return objects.join(files, "file_id")
 
 
-def snapshot_health(decoded: DataFrame) -> DataFrame:
-    """One row per snapshot with objects: ``corrupt`` when some body is not one JSON object."""
-    return decoded.groupBy("snapshot_id").agg(
-        F.max((~F.col("is_object")).cast("int")).cast("boolean").alias("corrupt"))
+def snapshot_health(counted: DataFrame) -> DataFrame:
+    """One row per snapshot with objects: ``corrupt`` when some body is not one JSON object.
 
+    Uses a parse that builds no values, and combines map-side: the shuffle
+    carries one partial row per snapshot and task.
+    """
+    return (counted.select("snapshot_id", body_is_object(F.col("body")).alias("_ok"))
+            .groupBy("snapshot_id").agg(F.max((~F.col("_ok")).cast("int")).cast("boolean").alias("corrupt")))
 
-def good_objects(decoded: DataFrame) -> DataFrame:
-    """Decoded objects of snapshots in which every body is one JSON object."""
-    good = snapshot_health(decoded).where(~F.col("corrupt")).select("snapshot_id")
-    return decoded.join(F.broadcast(good), "snapshot_id", "left_semi")
+
+def good_snapshot_objects(counted: DataFrame) -> DataFrame:
+    """Objects of snapshots in which every body is one JSON object (a small list, broadcast)."""
+    good = snapshot_health(counted).where(~F.col("corrupt")).select("snapshot_id")
+    return counted.join(F.broadcast(good), "snapshot_id", "left_semi")
 
 
 def classified_objects(objects: DataFrame, landed: DataFrame, extra_fields: bool = False) -> DataFrame:
     """Objects of non-corrupt snapshots, decoded, with a ``reason`` (null when accepted)."""
-    decoded = decode_cards(counted_objects(objects, landed), extra_fields=extra_fields)
-    df = good_objects(decoded)
+    df = decode_cards(good_snapshot_objects(counted_objects(objects, landed)), extra_fields=extra_fields)
     return df.withColumn("reason", reject_reason(df))
 
 
@@ -106,9 +109,10 @@ def stamp_batch(landed: DataFrame) -> DataFrame:
 def member_objects(objects: DataFrame, landed: DataFrame, include_corrupt: bool,
                    extra_fields: bool = False) -> DataFrame:
     """Decoded objects of counted files that are JSON objects with a string id."""
-    decoded = decode_cards(counted_objects(objects, landed), extra_fields=extra_fields)
+    counted = counted_objects(objects, landed)
     if not include_corrupt:
-        decoded = good_objects(decoded)
+        counted = good_snapshot_objects(counted)
+    decoded = decode_cards(counted, extra_fields=extra_fields)
     return decoded.where(F.col("is_object") & F.col("id").isNotNull())
 
 
@@ -139,7 +143,7 @@ def check_snapshot_files(objects: DataFrame, landed: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("kept"), 1).otherwise(0)).cast("bigint").alias("repeated_files"))
     counted = all_files.where("kept").select("file_id", "snapshot_id", "landed_at")
     per_file = (objects.join(counted.select("file_id"), "file_id")
-                .select("file_id", (~is_object(parse_card(F.col("body")), F.col("body"))).cast("int").alias("bad"))
+                .select("file_id", (~body_is_object(F.col("body"))).cast("int").alias("bad"))
                 .groupBy("file_id").agg(F.count(F.lit(1)).alias("objects"), F.max("bad").alias("bad")))
     late = F.col("landed_at") > snapshot_time(F.col("snapshot_id")) + F.expr("INTERVAL 24 HOURS")
     files = counted.join(per_file, "file_id", "left")

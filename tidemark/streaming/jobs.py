@@ -67,8 +67,7 @@ def ingest_incremental(spark: SparkSession, landing: str, history: str, quaranti
         if not sids:
             return
         objects, files = _snapshot_frames(spark, landing, sids)
-        decoded = N.decode_cards(N.counted_objects(objects, files))
-        health = N.snapshot_health(decoded).cache()
+        health = N.snapshot_health(N.counted_objects(objects, files)).cache()
         bad = [r[0] for r in health.where("corrupt").collect()]
         rows = N.price_snapshot(objects, files)
         _replace(spark, rows, history, sids, SNAPSHOT_ROW)
