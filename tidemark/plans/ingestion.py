@@ -99,10 +99,10 @@ def run_ingestion(spark: SparkSession, responses: DataFrame, landed: DataFrame,
         obs_q = Observation("quarantine")
         write_partitions(rejects.observe(obs_q, F.count(F.lit(1)).alias("n")), quarantine_path)
         n_rejected = int(obs_q.get.get("n", 0))
-    if rows.isEmpty():
-        return IngestionResult(sid, 0, n_rejected, notes=["no accepted rows: nothing written"])
     obs = Observation("appended")
     try:
+        if rows.isEmpty():
+            return IngestionResult(sid, 0, n_rejected, notes=["no accepted rows: nothing written"])
         write_partitions(rows.observe(obs, F.count(F.lit(1)).alias("n")), history_path)
     except Exception as e:
         if "rejected card" in str(e):
