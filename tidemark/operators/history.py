@@ -62,13 +62,23 @@ def daily_close_price(obs: DataFrame) -> DataFrame:
 
 
 def latest_price(obs: DataFrame) -> DataFrame:
-    """The most recent observation of every id, with its descriptive fields."""
-    w = Window.partitionBy("id").orderBy(
-        F.col("observed_at").desc(), F.col("usd").desc(), F.col("source").desc(),
-        F.col("name").asc_nulls_first(), F.col("set").asc_nulls_first(),
-        F.col("rarity").asc_nulls_first())
-    return (obs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select("id", "observed_at", "usd", "name", "set", "rarity"))
+    """The most recent observation of every id, with its descriptive fields.
+
+    Order: latest observed_at, then largest usd, then bulk over log, then
+    name, set and rarity ascending with null first.  The choice is one
+    ``min`` over a struct whose leading fields are negated, so it combines
+    map-side: an id holding a large share of all rows costs one partial row
+    per task rather than one task sorting them all.
+    """
+    key = F.struct(
+        F.col("observed_at").isNull(),
+        -F.unix_micros(F.col("observed_at")),
+        -F.col("usd"),
+        F.when(F.col("source") == "bulk", 0).otherwise(1),
+        F.col("name"), F.col("set"), F.col("rarity"),
+        F.col("observed_at").alias("observed_at"), F.col("usd").alias("usd"))
+    return (obs.groupBy("id").agg(F.min(key).alias("_k"))
+            .select("id", "_k.observed_at", "_k.usd", "_k.name", "_k.set", "_k.rarity"))
 
 
 def run_index(obs: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ chg AS (
   WHERE prev_date IS NOT NULL),
 latest AS (
   SELECT id, observed_at, usd, name, set, rarity FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY observed_at DESC, usd DESC, source DESC,
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY observed_at DESC, usd DESC, CASE WHEN source = 'bulk' THEN 0 ELSE 1 END,
                                  name ASC NULLS FIRST, set ASC NULLS FIRST, rarity ASC NULLS FIRST) AS rn
     FROM obs) WHERE rn = 1)
 SELECT * FROM bag

@@ -49,8 +49,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a folder is created once and
+    When a local-mode session names none, a folder is created once and
     registered as the context's checkpoint directory, so later calls agree.
+    On a cluster the setting is required: a machine-local folder would not be
+    seen by the other executors and would not survive losing one.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # the context keeps checkpoints in a uuid folder below the one it was given
         root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tidemark-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
