@@ -29,11 +29,21 @@ def append_partitions(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     rows.write.mode("append").partitionBy("snapshot_id").format(fmt).save(path)
 
 
+def _with_partition_last(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != "snapshot_id"]
+                        + [T.StructField("snapshot_id", T.StringType())])
+
+
+def _partition_value(folder: str) -> str | None:
+    """The snapshot_id a ``snapshot_id=<value>`` folder holds (folder names escape with %XX)."""
+    from urllib.parse import unquote
+    value = folder.split("=", 1)[1]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 def read_history(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_ROW) -> DataFrame:
     """Read a partitioned history; snapshot_id comes from the folder names, as text."""
-    data_schema = T.StructType([f for f in schema.fields if f.name != "snapshot_id"]
-                               + [T.StructField("snapshot_id", T.StringType())])
-    df = spark.read.schema(data_schema).format("parquet").load(path)
+    df = spark.read.schema(_with_partition_last(schema)).format("parquet").load(path)
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
@@ -53,15 +63,18 @@ def replay_snapshot(rows: DataFrame, snapshot_id: str, path: str) -> int:
 
 
 def compact_history(spark: SparkSession, path: str, schema: T.StructType,
-                    target_bytes: int = 128 * 1024 * 1024) -> list[str]:
+                    target_bytes: int = 128 * 1024 * 1024,
+                    batch_bytes: int = 512 * 1024 ** 3) -> list[str]:
     """Rewrite each partition of a history into fewer, larger files, in place.
 
-    Each partition is read whole, written to a staging folder with one file
-    per ``target_bytes`` of input, and swapped in by directory renames, so a
-    partition is always either the old set of files or the new one.  The old
-    files are not deleted: they are moved to ``_replaced/<run>/`` inside the
-    history folder, which readers skip, for the owner to purge.  Returns the
-    partitions rewritten.
+    Partitions are taken in batches of up to ``batch_bytes`` of input; each
+    batch is one Spark job that reads its partitions, shuffles every
+    partition's rows into one bucket per ``target_bytes`` of its input, and
+    writes them to a staging folder.  Each partition is then swapped in by
+    directory renames, so a partition is always either the old set of files
+    or the new one.  The old files are not deleted: they are moved to
+    ``_replaced/<run>/`` inside the history folder, which readers skip, for
+    the owner to purge.  Returns the partitions rewritten.
     """
     import uuid
     jvm = spark.sparkContext._jvm
@@ -72,22 +85,41 @@ def compact_history(spark: SparkSession, path: str, schema: T.StructType,
     run = uuid.uuid4().hex[:12]
     staging_root = Path(root, f"_staging-{run}")
     replaced_root = Path(Path(root, "_replaced"), run)
-    data_schema = T.StructType([f for f in schema.fields if f.name != "snapshot_id"])
-    done = []
+    parts = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("snapshot_id="):
-            continue
-        part = status.getPath()
-        size = fs.getContentSummary(part).getLength()
-        n_files = max(1, int(-(-size // target_bytes)))
-        staging = Path(staging_root, name)
-        df = spark.read.schema(data_schema).parquet(part.toString())
-        df.repartition(n_files).write.mode("errorifexists").parquet(staging.toString())
+        if status.isDirectory() and name.startswith("snapshot_id="):
+            size = fs.getContentSummary(status.getPath()).getLength()
+            parts.append((name, status.getPath(), size))
+    batches, batch, held = [], [], 0
+    for p in parts:
+        if batch and held + p[2] > batch_bytes:
+            batches.append(batch)
+            batch, held = [], 0
+        batch.append(p)
+        held += p[2]
+    if batch:
+        batches.append(batch)
+    done = []
+    for batch in batches:
+        files = {name: max(1, int(-(-size // target_bytes))) for name, _, size in batch}
+        counts = {_partition_value(name): n for name, n in files.items()}
+        df = (spark.read.schema(_with_partition_last(schema)).option("basePath", path)
+              .parquet(*[part.toString() for _, part, _ in batch])
+              .select(*[F.col(f.name) for f in schema.fields]))
+        bucket_count = F.create_map(*[x for v, n in counts.items() if v is not None
+                                      for x in (F.lit(v), F.lit(n))])
+        n_rows = F.coalesce(bucket_count[F.col("snapshot_id")], F.lit(counts.get(None, 1)))
+        bucket = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields]), n_rows)
+        (df.repartition(sum(files.values()), F.col("snapshot_id"), bucket)
+         .write.mode("errorifexists").partitionBy("snapshot_id").parquet(staging_root.toString()))
         fs.mkdirs(replaced_root)
-        fs.rename(part, Path(replaced_root, name))
-        fs.rename(staging, part)
-        done.append(name)
-    if fs.exists(staging_root):
+        for name, part, _ in batch:
+            staged = Path(staging_root, name)
+            if not fs.exists(staged):
+                continue
+            fs.rename(part, Path(replaced_root, name))
+            fs.rename(staged, part)
+            done.append(name)
         fs.delete(staging_root, True)
     return done
