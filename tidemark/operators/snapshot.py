@@ -48,10 +48,27 @@ def good_snapshot_objects(counted: DataFrame) -> DataFrame:
     return counted.join(F.broadcast(good), "snapshot_id", "left_semi")
 
 
+def classify(counted: DataFrame, extra_fields: bool = False) -> DataFrame:
+    """Counted objects decoded, with a ``reason`` (null when accepted); no corruption check."""
+    df = decode_cards(counted, extra_fields=extra_fields)
+    return df.withColumn("reason", reject_reason(df))
+
+
 def classified_objects(objects: DataFrame, landed: DataFrame, extra_fields: bool = False) -> DataFrame:
     """Objects of non-corrupt snapshots, decoded, with a ``reason`` (null when accepted)."""
-    df = decode_cards(good_snapshot_objects(counted_objects(objects, landed)), extra_fields=extra_fields)
-    return df.withColumn("reason", reject_reason(df))
+    return classify(good_snapshot_objects(counted_objects(objects, landed)), extra_fields=extra_fields)
+
+
+def observations(classified: DataFrame) -> DataFrame:
+    """The stamped observation rows of classified objects that are priced and valid."""
+    ok = classified.where(F.col("priced") & F.col("reason").isNull())
+    return stamp(ok).select("snapshot_id", *OBSERVATION_COLUMNS)
+
+
+def rejects(classified: DataFrame) -> DataFrame:
+    """Classified objects that fail validation, with the first reason."""
+    return (classified.where(F.col("reason").isNotNull())
+            .select("snapshot_id", "file_id", "pos", "reason", "body"))
 
 
 def stamp(df: DataFrame) -> DataFrame:
@@ -68,13 +85,12 @@ def accepted_objects(objects: DataFrame, landed: DataFrame) -> DataFrame:
 
 def price_snapshot(objects: DataFrame, landed: DataFrame) -> DataFrame:
     """Flat USD observations of every landed snapshot, stamped with its run time."""
-    return stamp(accepted_objects(objects, landed)).select("snapshot_id", *OBSERVATION_COLUMNS)
+    return observations(classified_objects(objects, landed))
 
 
 def quarantine_rejects(objects: DataFrame, landed: DataFrame) -> DataFrame:
     """Objects of non-corrupt snapshots that fail validation, with the first reason."""
-    df = classified_objects(objects, landed)
-    return df.where(F.col("reason").isNotNull()).select("snapshot_id", "file_id", "pos", "reason", "body")
+    return rejects(classified_objects(objects, landed))
 
 
 def project_observation(objects: DataFrame, landed: DataFrame) -> DataFrame:

@@ -67,15 +67,15 @@ def ingest_incremental(spark: SparkSession, landing: str, history: str, quaranti
         if not sids:
             return
         objects, files = _snapshot_frames(spark, landing, sids)
-        health = N.snapshot_health(N.counted_objects(objects, files)).cache()
-        bad = [r[0] for r in health.where("corrupt").collect()]
-        rows = N.price_snapshot(objects, files)
-        _replace(spark, rows, history, sids, SNAPSHOT_ROW)
-        _replace(spark, N.quarantine_rejects(objects, files), quarantine, sids, REJECT_ROW)
+        counted = N.counted_objects(objects, files)
+        # one corruption check per batch; its result is one row per touched snapshot
+        bad = [r[0] for r in N.snapshot_health(counted).where("corrupt").collect()]
+        classified = N.classify(counted.where(~F.col("snapshot_id").isin(bad)) if bad else counted)
+        _replace(spark, N.observations(classified), history, sids, SNAPSHOT_ROW)
+        _replace(spark, N.rejects(classified), quarantine, sids, REJECT_ROW)
         if bad:
             (spark.createDataFrame([(s, epoch) for s in bad], "snapshot_id string, epoch long")
              .write.mode("append").parquet(corrupt))
-        health.unpersist()
     run_landing_stream(spark, landing, checkpoint, handle, files_per_batch)
 
 

@@ -10,6 +10,11 @@ A snapshot whose shards arrive in several batches is therefore rebuilt each
 time and written once in its final form, a repeated micro-batch after a
 restart writes the same partitions again, and the checkpoint records which
 files were consumed.
+
+The landing folder is partitioned by snapshot_id (``snapshot_id=<id>/``, as
+``append_landing`` writes it), so rebuilding a snapshot reads only that
+snapshot's folder: the work of a micro-batch grows with the snapshots it
+touches, not with everything landed before it.
 """
 
 from __future__ import annotations
@@ -40,6 +45,11 @@ def landed_records(objects: DataFrame, landed: DataFrame) -> DataFrame:
     return landed.join(objects, "file_id", "left").select(*[f.name for f in LANDED_RECORD.fields])
 
 
+def append_landing(records: DataFrame, landing: str) -> None:
+    """Land records in the landing folder, one sub-folder per snapshot_id."""
+    records.write.mode("append").partitionBy("snapshot_id").parquet(landing)
+
+
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(card_objects, landed_files) frames from landed records."""
     files = records.select(*FILE_COLUMNS).dropDuplicates(["file_id"])
@@ -48,6 +58,7 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_landing(spark: SparkSession, landing: str, snapshot_ids: list[str] | None = None) -> DataFrame:
+    """Landed records, pruned to the folders of ``snapshot_ids`` when given."""
     df = spark.read.schema(LANDED_RECORD).parquet(landing)
     if snapshot_ids is not None:
         df = df.where(F.col("snapshot_id").isin(snapshot_ids))
