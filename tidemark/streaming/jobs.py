@@ -194,7 +194,13 @@ def stream_price_alerts(spark: SparkSession, landing: str, state: str, alerts: s
         later = sorted(r[0] for r in all_prices.where(F.col("snapshot_id") >= min(sids))
                        .select("snapshot_id").distinct().collect())
         redo = sorted(set(later) | set(sids))
-        moves = price_moves(all_prices, threshold).where(F.col("snapshot_id").isin(redo))
+        # snapshots before the first redone one only matter as each id's last price before it
+        first = redo[0]
+        before = (all_prices.where(F.col("snapshot_id") < first).groupBy("id")
+                  .agg(F.max(F.struct("snapshot_id", "usd")).alias("_p"))
+                  .select("id", "_p.usd", "_p.snapshot_id"))
+        recent = all_prices.where(F.col("snapshot_id") >= first).select("id", "usd", "snapshot_id")
+        moves = price_moves(recent.unionByName(before), threshold).where(F.col("snapshot_id").isin(redo))
         _replace(spark, moves, alerts, redo, ALERT_ROW)
     run_landing_stream(spark, landing, checkpoint, handle, files_per_batch)
 
