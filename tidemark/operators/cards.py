@@ -4,7 +4,7 @@ A card body is parsed once into VARIANT members (see
 ``tidemark.functions.json_members``), and every rule below is a column
 expression over that parse, so a whole scan is one map-only stage.
 
-Rules, in the order they are judged:
+Rules, in the order they are checked:
 
 1. the body must be one JSON object (else the whole snapshot is corrupt);
 2. ``prices`` present, not null and not an object: ``bad_prices``;
@@ -134,7 +134,7 @@ def extract_price(objects: DataFrame) -> DataFrame:
 
 
 def filter_priced(objects: DataFrame) -> DataFrame:
-    """Objects with a USD price text, before the text is judged."""
+    """Objects with a USD price text, before the text is checked."""
     return extract_price(objects).where(F.col("usd_text").isNotNull())
 
 

@@ -35,7 +35,7 @@ def _is_cut():
             & F.col("rarity").isNull() & F.col("usd").isNull())
 
 
-def judge_log(log: DataFrame) -> DataFrame:
+def classify_log_lines(log: DataFrame) -> DataFrame:
     """Each log line with observed_at, the parsed usd value and a reject ``reason``."""
     df = log.select(*log.columns, F.try_to_timestamp(F.col("timestamp"), F.lit(LOG_FORMAT)).alias("_ts"),
                     price_text_value(F.col("usd")).alias("_usd_raw"))
@@ -52,7 +52,7 @@ def judge_log(log: DataFrame) -> DataFrame:
 
 def import_legacy_log(log: DataFrame) -> DataFrame:
     """Typed history rows of the kept log lines; repeated lines stay."""
-    df = judge_log(log).where(F.col("reason").isNull())
+    df = classify_log_lines(log).where(F.col("reason").isNull())
     return df.select("line_id", snapshot_id_of(F.col("observed_at")).alias("snapshot_id"),
                      "observed_at", "name", "id", "collector_number", "set", "rarity",
                      F.col("usd_value").alias("usd"))
@@ -60,7 +60,7 @@ def import_legacy_log(log: DataFrame) -> DataFrame:
 
 def legacy_log_rejects(log: DataFrame) -> DataFrame:
     """Log lines set aside, with the first reason."""
-    return (judge_log(log).where(F.col("reason").isNotNull())
+    return (classify_log_lines(log).where(F.col("reason").isNotNull())
             .select("line_id", "reason", "timestamp", "usd"))
 
 
