@@ -19,6 +19,7 @@ touches, not with everything landed before it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +58,25 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return objects, files
 
 
+# snapshot ids made only of these characters name their folder unescaped
+_PLAIN_ID = re.compile(r"[A-Za-z0-9_.\-]+")
+
+
 def read_landing(spark: SparkSession, landing: str, snapshot_ids: list[str] | None = None) -> DataFrame:
-    """Landed records, pruned to the folders of ``snapshot_ids`` when given."""
-    df = spark.read.schema(LANDED_RECORD).parquet(landing)
-    if snapshot_ids is not None:
-        df = df.where(F.col("snapshot_id").isin(snapshot_ids))
-    return df
+    """Landed records, read from the folders of ``snapshot_ids`` only when given.
+
+    Naming the folders spares listing every snapshot folder of the landing,
+    which grows with each day landed.
+    """
+    reader = spark.read.schema(LANDED_RECORD)
+    if snapshot_ids is None:
+        return reader.parquet(landing)
+    if snapshot_ids and all(_PLAIN_ID.fullmatch(s) for s in snapshot_ids):
+        df = reader.option("basePath", landing).parquet(
+            *[f"{landing.rstrip('/')}/snapshot_id={s}" for s in snapshot_ids])
+    else:
+        df = reader.parquet(landing)
+    return df.where(F.col("snapshot_id").isin(snapshot_ids))
 
 
 def batch_snapshots(batch: DataFrame) -> list[str]:
