@@ -1,0 +1,79 @@
+"""price_drawdown against a brute-force walk over each card's daily closes."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import pytest
+
+from tidemark import jobs
+from tidemark.operators import analytics as A
+from tests.conftest import data_dir
+
+
+def brute_drawdown(rows):
+    """rows: (id, date, usd). Returns {id: (peak_date, peak_usd, trough_date, trough_usd, drawdown)}."""
+    by_id: dict = {}
+    for i, d, u in rows:
+        if u is not None:
+            by_id.setdefault(i, []).append((d, u))
+    out = {}
+    for i, series in by_id.items():
+        series.sort()
+        best = None
+        peak_usd, peak_date = None, None
+        for d, u in series:
+            if peak_usd is None or u > peak_usd:
+                peak_usd, peak_date = u, d
+            if peak_usd > 0 and u < peak_usd:
+                dd = (u - peak_usd) / peak_usd
+                if best is None or dd < best[4]:
+                    best = (peak_date, peak_usd, d, u, dd)
+        if best is not None:
+            out[i] = best
+    return out
+
+
+def as_dict(df):
+    return {r["id"]: (r["peak_date"], r["peak_usd"], r["trough_date"], r["trough_usd"], r["drawdown"])
+            for r in df.collect()}
+
+
+def same(a, b):
+    assert a.keys() == b.keys()
+    for k in a:
+        x, y = a[k], b[k]
+        assert x[:4] == y[:4], (k, x, y)
+        assert math.isclose(x[4], y[4], rel_tol=1e-12), (k, x, y)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_drawdown_equals_brute_force(spark, scale):
+    base = data_dir(scale)
+    closes = jobs.daily_close_price(spark, base).select("id", "date", "usd")
+    want = brute_drawdown([tuple(r) for r in closes.collect()])
+    got = as_dict(jobs.price_drawdown(spark, base))
+    assert want, "the tables should hold falling prices"
+    same(got, want)
+
+
+def test_drawdown_ties_and_odd_series(spark):
+    d = lambda n: dt.date(2025, 7, n)
+    rows = [
+        # equal highs: the peak is the earliest day that reached it; equal falls: the earliest trough
+        ("a", d(1), 4.0), ("a", d(2), 4.0), ("a", d(3), 2.0), ("a", d(4), 4.0), ("a", d(5), 2.0),
+        # only rises: no row
+        ("b", d(1), 1.0), ("b", d(2), 2.0),
+        # a zero peak gives no ratio, then a positive peak does
+        ("c", d(1), 0.0), ("c", d(2), 0.0), ("c", d(3), 5.0), ("c", d(4), 1.0),
+        # a null close is skipped
+        ("e", d(1), 3.0), ("e", d(2), None), ("e", d(3), 1.5),
+        # one close only
+        ("f", d(1), 7.0),
+    ]
+    closes = spark.createDataFrame(rows, "id string, date date, usd double")
+    got = as_dict(A.price_drawdown(closes))
+    same(got, brute_drawdown(rows))
+    assert got["a"][:4] == (d(1), 4.0, d(3), 2.0)
+    assert set(got) == {"a", "c", "e"}

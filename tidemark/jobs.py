@@ -225,6 +225,10 @@ def price_trend(spark, base):
     return A.price_trend(_closes(spark, base))
 
 
+def price_drawdown(spark, base):
+    return A.price_drawdown(_closes(spark, base))
+
+
 def smoothed_price(spark, base):
     return A.smoothed_price(_closes(spark, base))
 

@@ -186,3 +186,29 @@ def forecast_next_price(closes: DataFrame, cutoff: str = "2025-07-29") -> DataFr
     final = _candidates(closes, cutoff).join(targets, "id", "left_semi")
     pred = F.greatest(F.coalesce(F.col(best), F.col("last_usd")), F.lit(0.0))
     return final.select("id", pred.alias("predicted_usd"))
+
+
+def price_drawdown(closes: DataFrame) -> DataFrame:
+    """The deepest fall of each card's close below its running peak.
+
+    The peak of a day is the highest close up to and including that day (the
+    earliest day that reached it); drawdown = (usd - peak) / peak.  One row
+    per id whose close ever falls below an earlier positive peak, for the day
+    of its deepest drawdown (the earliest on ties) and the peak it fell from.
+    The running peak is a window over daily closes, so a window partition
+    grows with the time span; the pick of the deepest day is a min over a
+    struct, combined map-side.
+    """
+    w = _by_id().rowsBetween(Window.unboundedPreceding, 0)
+    day = F.unix_date(F.col("date"))
+    peak = F.max(F.struct(F.col("usd").alias("usd"), (-day).alias("neg_day"))).over(w)
+    df = (closes.where(F.col("usd").isNotNull()).select("id", "date", "usd", peak.alias("_pk"))
+          .select("id", "date", "usd", F.col("_pk.usd").alias("peak_usd"),
+                  F.date_from_unix_date(-F.col("_pk.neg_day")).alias("peak_date")))
+    falls = (df.where((F.col("peak_usd") > 0) & (F.col("usd") < F.col("peak_usd")))
+             .withColumn("drawdown", (F.col("usd") - F.col("peak_usd")) / F.col("peak_usd")))
+    deepest = F.min(F.struct("drawdown", "date", "usd", "peak_date", "peak_usd"))
+    return (falls.groupBy("id").agg(deepest.alias("_m"))
+            .select("id", F.col("_m.peak_date").alias("peak_date"), F.col("_m.peak_usd").alias("peak_usd"),
+                    F.col("_m.date").alias("trough_date"), F.col("_m.usd").alias("trough_usd"),
+                    F.col("_m.drawdown").alias("drawdown")))
