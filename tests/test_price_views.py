@@ -1,4 +1,4 @@
-"""price_drawdown against a brute-force walk over each card's daily closes."""
+"""price_drawdown and stale_prices against brute-force walks over each card's daily closes."""
 
 from __future__ import annotations
 
@@ -77,3 +77,41 @@ def test_drawdown_ties_and_odd_series(spark):
     same(got, brute_drawdown(rows))
     assert got["a"][:4] == (d(1), 4.0, d(3), 2.0)
     assert set(got) == {"a", "c", "e"}
+
+
+def brute_stale(rows, min_closes):
+    by_id: dict = {}
+    for i, d, u in rows:
+        by_id.setdefault(i, []).append((d, u))
+    out = {}
+    for i, series in by_id.items():
+        series.sort()
+        last_usd = series[-1][1]
+        run = []
+        for d, u in reversed(series):
+            if u != last_usd:
+                break
+            run.append(d)
+        if len(run) >= min_closes:
+            out[i] = (last_usd, min(run), max(run), len(run))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stale_prices_equal_brute_force(spark, scale):
+    base = data_dir(scale)
+    closes = jobs.daily_close_price(spark, base).select("id", "date", "usd")
+    want = brute_stale([tuple(r) for r in closes.collect()], 7)
+    got = {r["id"]: (r["usd"], r["since"], r["last_close"], r["closes"])
+           for r in jobs.stale_prices(spark, base).collect()}
+    assert got == want
+
+
+def test_stale_prices_final_run_only(spark):
+    d = lambda n: dt.date(2025, 7, n)
+    rows = ([("a", d(n), 2.0) for n in range(1, 4)] + [("a", d(n), 3.0) for n in range(4, 7)]
+            + [("b", d(n), 1.0) for n in (1, 2, 5, 9)]   # missing days do not break a run
+            + [("c", d(n), 1.0) for n in range(1, 5)] + [("c", d(5), 1.5)])
+    closes = spark.createDataFrame(rows, "id string, date date, usd double")
+    got = {r["id"]: tuple(r)[1:] for r in A.stale_prices(closes, min_closes=3).collect()}
+    assert got == {"a": (3.0, d(4), d(6), 3), "b": (1.0, d(1), d(9), 4)}

@@ -229,6 +229,10 @@ def price_drawdown(spark, base):
     return A.price_drawdown(_closes(spark, base))
 
 
+def stale_prices(spark, base):
+    return A.stale_prices(_closes(spark, base))
+
+
 def smoothed_price(spark, base):
     return A.smoothed_price(_closes(spark, base))
 

@@ -68,6 +68,21 @@ def price_intervals(closes: DataFrame) -> DataFrame:
         .select("id", "valid_from", "valid_to", "usd", "closes"))
 
 
+def stale_prices(closes: DataFrame, min_closes: int = 7) -> DataFrame:
+    """Cards whose latest ``min_closes`` or more closes all have the same price.
+
+    A sign that a card's price has stopped being refreshed upstream.  One row
+    per such id: the price, the first and last date of that final unchanged
+    run, and its number of closes.  The final run is picked per id by a max
+    over a struct, combined map-side.
+    """
+    last = (price_intervals(closes).groupBy("id")
+            .agg(F.max(F.struct("valid_from", "valid_to", "usd", "closes")).alias("_r")))
+    return (last.where(F.col("_r.closes") >= min_closes)
+            .select("id", F.col("_r.usd").alias("usd"), F.col("_r.valid_from").alias("since"),
+                    F.col("_r.valid_to").alias("last_close"), F.col("_r.closes").alias("closes")))
+
+
 def moving_average_price(closes: DataFrame, days: int = 7) -> DataFrame:
     """Mean close over the trailing window of ``days`` calendar days, and how many closes it holds."""
     day_no = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
