@@ -32,6 +32,7 @@ from tidemark.session import work_dir
 
 LANES = 16  # 64-bit words of the parity sketch
 SPARE = 2   # segments beyond the differences, so that one empty segment needs no signature
+SHARED = 2  # rows that a signature costs further on if unrelated sets share it
 LARGEST = 1 << 40
 
 
@@ -47,8 +48,9 @@ class Plan:
 def make_plan(similarity: int, texts: int, common: float = 0.05) -> Plan:
     """Choose for each band the cheaper allocation.
 
-    The cost of a set is the number of signatures it files plus the sets expected to share
-    one by chance, if a share ``common`` of its elements also is in an unrelated set.
+    The cost of a set is the number of signatures it files, plus SHARED rows for each that an
+    unrelated set is expected to share, if that has a share ``common`` of its elements.  Sharing
+    costs no more than that, because sharers are compared with the ends of their group first.
     """
     first = [1]
     while first[-1] < LARGEST:
@@ -57,8 +59,8 @@ def make_plan(similarity: int, texts: int, common: float = 0.05) -> Plan:
     for low, above in zip(first, [*first[1:], first[-1] * 2]):
         differ = (above - 1) * (100 - similarity) // similarity
         plain, larger = differ + SPARE, 1 if differ == 1 else (differ + SPARE + 2) // 2
-        cost = plain * (1 + texts * common ** (low / plain))
-        cost_larger = larger + low + texts * larger * (1 + low / larger) * common ** max(low / larger - 1, 0)
+        cost = plain * (1 + min(SHARED, texts * common ** (low / plain)))
+        cost_larger = low + larger * (1 + min(SHARED, texts * common ** max(low / larger - 1, 0)))
         segments.append(0 if not differ else larger if cost_larger < cost else plain)
         deletions.append(bool(differ) and cost_larger < cost)
     return Plan(similarity, np.array(first), np.array(segments), np.array(deletions))
