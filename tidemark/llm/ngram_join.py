@@ -7,9 +7,11 @@ segments as signatures, and only sets that share one are compared.
 
 * Sizes are split into bands so wide that partners lie in the same band or the next.
   A set files signatures for its own band and for the one below.
-* For each band a cost estimate decides how differences are allocated to segments.
-  Either segments must agree entirely, or there are half as many larger ones that may
-  differ by one element.  The latter file the contents without each single element, too.
+* More segments are cut than can differ, and as many of the emptiest are left out.  Equal
+  segments have the same place in that order on both sides, so a pair still shares the
+  fullest of them, and nearly empty segments, which unrelated texts share, are never filed.
+* Small sets may differ by a single element.  For these a cost estimate decides between
+  segments and one-deletion neighbourhoods: the whole set, and the set without each element.
 * Equal sets are one node.  Nodes that share a signature are first compared with the
   least and greatest node of it.  Only pairs that are still in different components are
   then compared with each other, behind a bound from 1,024 parity bits.  The last word
@@ -31,7 +33,7 @@ from tidemark.llm.wordbytes import LOWER_ASCII, WHITE, chunks, mix, words
 from tidemark.session import work_dir
 
 LANES = 16  # 64-bit words of the parity sketch
-SPARE = 2   # segments beyond the differences, so that one empty segment needs no signature
+SPARE = 3   # one segment is left out for so many that may differ, and at least one
 SHARED = 2  # rows that a signature costs further on if unrelated sets share it
 LARGEST = 1 << 40
 
@@ -41,29 +43,23 @@ class Plan:
     """How sets of each size band are cut into segments."""
     similarity: int           # in per cent
     first: np.ndarray         # smallest size of each band
-    segments: np.ndarray      # number of segments for pairs whose smaller set is in the band; 0: only equal sets link
-    deletions: np.ndarray     # whether the segments may differ by one element
+    differ: np.ndarray        # elements that linked sets may differ by if the smaller one is in the band
+    deletions: np.ndarray     # whether one-deletion neighbourhoods are filed instead of segments
 
 
 def make_plan(similarity: int, texts: int, common: float = 0.05) -> Plan:
-    """Choose for each band the cheaper allocation.
+    """Size bands for a similarity, with the cheaper allocation where one difference is possible.
 
     The cost of a set is the number of signatures it files, plus SHARED rows for each that an
-    unrelated set is expected to share, if that has a share ``common`` of its elements.  Sharing
-    costs no more than that, because sharers are compared with the ends of their group first.
+    unrelated set is expected to share, if that has a share ``common`` of its elements.
     """
     first = [1]
     while first[-1] < LARGEST:
         first.append(max(first[-1] + 1, -(-first[-1] * 100 // similarity)))
-    segments, deletions = [], []
-    for low, above in zip(first, [*first[1:], first[-1] * 2]):
-        differ = (above - 1) * (100 - similarity) // similarity
-        plain, larger = differ + SPARE, 1 if differ == 1 else (differ + SPARE + 2) // 2
-        cost = plain * (1 + min(SHARED, texts * common ** (low / plain)))
-        cost_larger = low + larger * (1 + min(SHARED, texts * common ** max(low / larger - 1, 0)))
-        segments.append(0 if not differ else larger if cost_larger < cost else plain)
-        deletions.append(bool(differ) and cost_larger < cost)
-    return Plan(similarity, np.array(first), np.array(segments), np.array(deletions))
+    low, above = np.array(first), np.array([*first[1:], first[-1] * 2])
+    differ = (above - 1) * (100 - similarity) // similarity
+    halves = 2 * (1 + np.minimum(SHARED, texts * common ** (low / 3)))
+    return Plan(similarity, low, differ, (differ == 1) & (1 + low < halves))
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,24 +88,26 @@ def signatures(row: np.ndarray, value: np.ndarray, count: np.ndarray, plan: Plan
     own = np.searchsorted(plan.first, count, "right") - 1
     tokens, rows, found = mix(value), [], []
     for below in (0, 1):
-        band = own - below
-        cut = np.where((count > 0) & (band >= 0), plan.segments[np.maximum(band, 0)], 0)
-        start = np.cumsum(cut) - cut
-        used = cut[row] > 0
+        band = np.maximum(own - below, 0)
+        differ = np.where((count > 0) & (own >= below), plan.differ[band], 0)
+        whole = plan.deletions[band] & (differ > 0)
+        left_out = np.where((differ > 0) & ~whole, 1 + differ // SPARE, 0)
+        cut = np.where(whole, 1, np.where(differ > 0, differ + 1 + left_out, 0))
+        start, used = np.cumsum(cut) - cut, cut[row] > 0
         r, t = row[used], tokens[used]
-        segment = start[r] + (value[used] % np.maximum(cut[r], 1).astype(np.uint64)).astype(np.int64)
+        segment = start[r] + (value[used] % cut[r].astype(np.uint64)).astype(np.int64)
         total, filled = np.zeros(int(cut.sum()), np.uint64), np.bincount(segment, minlength=int(cut.sum()))
+        of = np.repeat(np.arange(len(count)), cut)
         with np.errstate(over="ignore"):
             np.add.at(total, segment, t)
-            of = np.repeat(np.arange(len(count)), cut)
             tag = mix((band[of] * 0x100000001 + np.arange(len(of)) - start[of]).astype(np.uint64) + np.uint64(1))
-            empty = np.bincount(of[filled == 0], minlength=len(count))
-            filed = (filled > 0) | (empty[of] >= SPARE)
-            rows.append(of[filed])
-            found.append(mix(total[filed] ^ tag[filed]))
-            less = plan.deletions[np.maximum(band, 0)][r]
-            rows.append(r[less])
-            found.append(mix((total[segment[less]] - t[less]) ^ tag[segment[less]]))
+            signature = mix(total ^ tag)
+            fullness = np.minimum(filled, 255).astype(np.uint64) << np.uint64(56) | signature >> np.uint64(8)
+            order = np.lexsort((fullness, of))
+            filed = order[np.arange(len(of)) - start[of] >= left_out[of]]
+            less = whole[r]
+            rows += [of[filed], r[less]]
+            found += [signature[filed], mix((total[segment[less]] - t[less]) ^ tag[segment[less]])]
     rows, found = np.concatenate(rows), np.concatenate(found)
     order = np.argsort(rows, kind="stable")
     return rows[order], found[order]
