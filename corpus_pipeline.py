@@ -42,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Give every document its place in sequences of 1024 tokens."""
-    return packing.pack(docs, queries.vocabulary("byte_bpe_50k.json"), capacity=1024, end_id=2).drop("row")
+    return packing.pack(docs, queries.vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2).drop("row")
 
 
 STAGES = [

@@ -13,7 +13,7 @@ segments as signatures, and only sets that share one are compared.
 * Small sets may differ by a single element.  For these a cost estimate decides between
   segments and one-deletion neighbourhoods: the whole set, and the set without each element.
 * Equal sets are one node.  Nodes that share a signature are first compared with the
-  least and greatest node of it.  Only pairs that are still in different components are
+  least and greatest node of it, then with a few other hubs.  Only pairs that are still in different components are
   then compared with each other, behind a bound from 1,024 parity bits.  The last word
   always has the exact intersection.
 """
@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.llm.components import components
 from tidemark.llm.wordbytes import LOWER_ASCII, WHITE, chunks, mix, words
@@ -35,6 +36,7 @@ from tidemark.session import work_dir
 LANES = 16  # 64-bit words of the parity sketch
 SPARE = 3   # one segment is left out for so many that may differ, and at least one
 SHARED = 2  # rows that a signature costs further on if unrelated sets share it
+HUB_ROUNDS, HUBS = 2, 16  # rounds in which every node is compared with the hubs of so many of its signatures
 LARGEST = 1 << 40
 
 
@@ -136,11 +138,15 @@ def describe(column: pa.Array, size: int, plan: Plan) -> Iterator[tuple[int, int
                          lists(*signatures(row, value, count, plan), n)]
 
 
-def linkable(a: str, b: str, similarity: int) -> Column:
-    """False only for pairs that can't link: sizes too far apart, or too many parity bits differ."""
+def bits_apart(a: str, b: str) -> Column:
+    """Parity bits in which two sketches differ; never more than the elements in which the sets differ."""
     x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
-    bits = sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(LANES)), F.lit(0))
-    return bits * (100 + similarity) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - similarity)
+    return sum((F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(LANES)), F.lit(0))
+
+
+def linkable(a: str, b: str, similarity: int) -> Column:
+    """False only for pairs that can't link, because too many parity bits differ."""
+    return bits_apart(a, b) * (100 + similarity) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - similarity)
 
 
 def similar_texts(docs: DataFrame, size: int = 5, similarity: int = 80, text: str = "text",
@@ -188,20 +194,13 @@ def similar_texts(docs: DataFrame, size: int = 5, similarity: int = 80, text: st
     links = verified(near, nodes, source, size, plan, f"{folder}/links")
     found = components(links)
 
-    placed = (members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    open_groups = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                   .where("x != y").select("signature"))
-    rest = placed.join(open_groups, "signature").join(nodes, "node")
-    rest.select("signature", "node", "low", "high", "component", "n", "sketch").write.parquet(f"{folder}/open")
-    rest = spark.read.parquet(f"{folder}/open")
-    apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-    compared = F.col("x.node").isin(F.col("x.low"), F.col("x.high")) | F.col("y.node").isin(F.col("x.low"), F.col("x.high"))
-    late = (rest.alias("x").join(rest.alias("y"), (F.col("x.signature") == F.col("y.signature")) & apart & ~compared
-                                 & linkable("x", "y", similarity))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    late_links = verified(late, nodes, source, size, plan, f"{folder}/late-links")
-    if not late_links.isEmpty():
-        found = components(links.union(late_links))
+    for turn in range(1, HUB_ROUNDS + 2):
+        rest = open_members(members, found, nodes, f"{folder}/open-{turn}")
+        late = hub_pairs(rest, turn, similarity) if turn <= HUB_ROUNDS else all_pairs(rest, similarity)
+        late_links = verified(late, nodes, source, size, plan, f"{folder}/links-{turn}")
+        if not late_links.isEmpty():
+            links = links.union(late_links)
+            found = components(links)
 
     classes = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = classes.groupBy("component").agg(F.min("first").alias("component_id"))
@@ -236,6 +235,44 @@ def one_of_each(docs: DataFrame, size: int = 5, similarity: int = 80, text: str
     return stays.unionByName(docs.where(wordless))
 
 
+def open_members(members: DataFrame, found: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
+    """Members of the signatures that still have more than one component, with their component and sketch."""
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    divided = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+               .where("x != y").select("signature"))
+    rest = placed.join(divided, "signature").join(nodes, "node")
+    rest.select("signature", "node", "low", "high", "component", "n", "sketch").write.parquet(path)
+    return members.sparkSession.read.parquet(path)
+
+
+def hub_pairs(rest: DataFrame, turn: int, similarity: int) -> DataFrame:
+    """The likeliest pair for any two components, from comparing nodes with the hubs of a few of their signatures.
+
+    Every signature has another hub, drawn by hash, so a group of near copies grows together
+    without comparing each with each.
+    """
+    drawn = Window.partitionBy("node").orderBy(F.xxhash64("signature", F.lit(turn)))
+    few = rest.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= HUBS)
+    hubs = rest.groupBy("signature").agg(F.min_by(F.struct("node", "component", "n", "sketch"),
+                                                  F.xxhash64("node", "signature", F.lit(turn))).alias("y"))
+    likely = (few.select("signature", F.struct("node", "component", "n", "sketch").alias("x")).join(hubs, "signature")
+              .where((F.col("x.component") != F.col("y.component")) & linkable("x", "y", similarity)))
+    ends = F.array_sort(F.array("x.component", "y.component"))
+    return (likely.groupBy(ends.alias("ends"))
+            .agg(F.min_by(F.struct(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")),
+                          bits_apart("x", "y")).alias("pair"))
+            .select("pair.a", "pair.b").distinct())
+
+
+def all_pairs(rest: DataFrame, similarity: int) -> DataFrame:
+    """Every pair of different components that shares a signature, may link and wasn't compared with its ends before."""
+    x, y = rest.alias("x"), rest.alias("y")
+    apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+    compared = F.col("x.node").isin(F.col("x.low"), F.col("x.high")) | F.col("y.node").isin(F.col("x.low"), F.col("x.high"))
+    late = x.join(y, (F.col("x.signature") == F.col("y.signature")) & apart & ~compared & linkable("x", "y", similarity))
+    return late.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, source: DataFrame, size: int, plan: Plan, path: str) -> DataFrame:
     """Keep the pairs whose exact sets are similar enough; the sets of the texts involved are made anew."""
     spark = pairs.sparkSession

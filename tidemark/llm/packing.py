@@ -11,34 +11,32 @@ length that most pieces have is ranked by many tasks.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from tidemark.session import work_dir
 
 PIECES = "id {id}, row bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 RANKED_AT_ONCE = 5_000  # about so many pieces of one length are put in order by one task
 
-_tokenizers: dict = {}  # one for each file and Python worker
+_encoders: dict = {}  # one for each rank file and Python worker
 
 
-def tokenizer(path: str):
-    """The tokenizer of a file, loaded once by each Python worker; one thread, since Spark runs the tasks."""
-    if path not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        _tokenizers[path] = Tokenizer.from_file(path)
-        _tokenizers[path].encode_special_tokens = True  # their names in a text are ordinary text
-    return _tokenizers[path]
+def encoder(ranks_path: str) -> tiktoken.Encoding:
+    """The encoder of a rank file, built once by each Python worker; names of special tokens are ordinary text."""
+    if ranks_path not in _encoders:
+        _encoders[ranks_path] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path),
+                                                  special_tokens={})
+    return _encoders[ranks_path]
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -47,7 +45,7 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, n, capacity))]
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, text: str = "text",
+def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int, text: str = "text",
                  id_column: str = "doc_id") -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut what is longer than ``capacity``.
 
@@ -58,12 +56,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     schema = PIECES.format(id=source.schema["id"].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_path).encode_batch_fast
+        encode = encoder(ranks_path).encode_ordinary
         for batch in batches:
             for part in (batch.slice(i, 64) for i in range(0, len(batch), 64)):
                 at, rows = [], []
-                for k, found in enumerate(encode(part.column(2).to_pylist(), add_special_tokens=False)):
-                    ids = np.array([*found.ids, end_id], "<u4")
+                for k, value in enumerate(part.column(2)):
+                    ids = np.array([*encode(value.as_py()), end_id], "<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                         at.append(k)
                         rows.append((piece, start, length, zlib.crc32(ids[start:start + length].tobytes())))
@@ -145,7 +143,7 @@ def place(pieces: DataFrame, capacity: int) -> DataFrame:
     return ranked.select("id", "row", "piece", "start", "length", "ids_crc32", "slot.sequence_id", "slot.offset")
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, text: str = "text",
+def pack(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2, text: str = "text",
          id_column: str = "doc_id") -> DataFrame:
     """Pack all texts into sequences of at most ``capacity`` tokens.
 
@@ -153,9 +151,9 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int
     ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.  A null or empty
     text is a piece of one token, its end id.  Repeated rows and rows without an id are
     packed like any other; other columns are not read.  An empty table gives no rows.
-    ``tokenizer_path`` must be readable on every executor.
+    ``ranks_path`` must be readable on every executor.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "pieces")
-    token_pieces(docs, tokenizer_path, capacity, end_id, text, id_column).write.parquet(path)
+    token_pieces(docs, ranks_path, capacity, end_id, text, id_column).write.parquet(path)
     return place(spark.read.parquet(path), capacity).withColumnRenamed("id", id_column)

@@ -86,7 +86,7 @@ def licence_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document's pieces in training sequences of 1024 tokens."""
-    found = packing.pack(table(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.json"), capacity=1024, end_id=2)
+    found = packing.pack(table(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2)
     return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
