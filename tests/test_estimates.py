@@ -73,12 +73,12 @@ def test_smoothed_price_equals_recursion(spark):
             assert math.isclose(got[(cid, d)], s, rel_tol=1e-9, abs_tol=1e-9)
 
 
-def test_smoothed_price_long_series_across_blocks(spark):
-    # a made-up card with 1,300 daily closes, longer than two smoothing blocks
+def test_smoothed_price_long_series(spark):
+    # a made-up card with 1,300 daily closes
     start = dt.date(2020, 1, 1)
     data = [("x", start + dt.timedelta(days=i), float(1 + (i * 7919) % 97)) for i in range(1300)]
     closes = spark.createDataFrame(data, "id string, date date, usd double")
-    got = sorted((r.date, r.smoothed) for r in A.smoothed_price(closes, block=512).collect())
+    got = sorted((r.date, r.smoothed) for r in A.smoothed_price(closes).collect())
     s = None
     for (d, u), (gd, gs) in zip([(d, u) for _, d, u in data], got):
         s = u if s is None else 0.3 * u + 0.7 * s

@@ -22,21 +22,19 @@ def parse_card(body: Column | str, schema=CARD_PARSE_SCHEMA) -> Column:
                                       "mode": "PERMISSIVE"})
 
 
-# Parse schema that builds no member values: enough to tell whether a body is one JSON object.
-_PROBE_SCHEMA = "_probe STRING, _corrupt_record STRING"
-
-
 def body_is_object(body: Column) -> Column:
-    """True when the body is one complete JSON object, without decoding its members."""
-    parsed = F.from_json(body, _PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                             "mode": "PERMISSIVE"})
-    return is_object(parsed, body)
+    """True when the body is one complete JSON object, white space around it aside.
+
+    The body is read as the only element of an array, and no member is decoded.  Text after
+    the object, a second object or a cut-off one then spoil the array.
+    """
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_probe: string>>")
+    return F.coalesce((F.size(elements) == 1) & F.get(elements, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def is_object(parsed: Column, body: Column) -> Column:
-    """True when the body is one complete JSON object."""
-    return (parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-            & F.trim(body).startswith("{"))
+    """True when the body is one complete JSON object that ``parsed`` could read."""
+    return parsed.isNotNull() & parsed["_corrupt_record"].isNull() & body_is_object(body)
 
 
 def vtype(v: Column) -> Column:

@@ -405,7 +405,12 @@ def backfill_history(spark, base):
     return read_history(spark, f"{root}/history")
 
 
-def run_ingestion(spark, base, request_id: int | None = None, on_error: str = "quarantine"):
+def run_ingestion_with_quarantine(spark, base):
+    """The daily run that sets rejected cards aside and writes the others."""
+    return run_ingestion(spark, base, on_error="quarantine")
+
+
+def run_ingestion(spark, base, request_id: int | None = None, on_error: str = "fail"):
     """The daily run for one manifest response (by default the latest one whose payload landed)."""
     from tidemark.plans.history_store import read_history
     from tidemark.plans import ingestion as I

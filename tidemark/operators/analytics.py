@@ -9,7 +9,6 @@ partition carries at most k rows from each task.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,36 +112,17 @@ def price_trend(closes: DataFrame, origin: str = TREND_ORIGIN) -> DataFrame:
             .where(F.col("n") >= 2))
 
 
-def smoothed_price(closes: DataFrame, alpha: float = 0.3, block: int = 512) -> DataFrame:
+def smoothed_price(closes: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Exponential smoothing ``s = alpha * usd + (1 - alpha) * s_prev``, seeded with the first close.
 
-    The recurrence is unrolled into window sums:
-    ``s_i = b^i * (x_0 + alpha * sum_{k=1..i} b^-k x_k)`` with ``b = 1 - alpha``.
-    To keep ``b^-k`` finite the closes are cut into blocks of ``block`` rows;
-    each block restarts from the previous block's last level, whose own
-    dependence on earlier blocks is damped by ``b^block`` (below double
-    precision), so one step of carry is exact to rounding.
+    The recursion runs over each id's closes in date order, at most one for each day.
     """
-    b = 1.0 - alpha
-    lb = math.log(b)
-    w = _by_id()
-    df = closes.select("id", "date", "usd", (F.row_number().over(w) - 1).alias("_i"))
-    df = df.withColumn("_blk", F.floor(F.col("_i") / block)).withColumn("_j", F.col("_i") % block)
-    wb = Window.partitionBy("id", "_blk").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
-    # inside a block, the level as if the block started the series
-    first_in_block = F.col("_j") == 0
-    term = F.when(first_in_block, F.col("usd")).otherwise(alpha * F.col("usd") * F.exp(-lb * F.col("_j")))
-    local = F.exp(lb * F.col("_j")) * F.sum(term).over(wb)
-    df = df.withColumn("_local", local)
-    # a block after the first starts from the previous block's last level instead of its first close
-    ends = (df.groupBy("id", "_blk").agg(F.max(F.struct("_j", "_local")).alias("_e"))
-            .select("id", (F.col("_blk") + 1).alias("_blk"), F.col("_e._local").alias("_carry")))
-    df = df.join(ends, ["id", "_blk"], "left")
-    # correction: replace the block's seed x_0 by alpha * x_0 + b * carry
-    seed = F.first(F.col("usd")).over(Window.partitionBy("id", "_blk").orderBy("_j"))
-    corr = F.when(F.col("_carry").isNull(), F.lit(0.0)).otherwise(
-        F.exp(lb * F.col("_j")) * (b * F.col("_carry") - b * seed))
-    return df.select("id", "date", "usd", (F.col("_local") + corr).alias("smoothed"))
+    series = closes.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("date", "usd"))).alias("closes"))
+    levels = F.aggregate(
+        F.slice("closes", 2, F.size("closes")), F.array(F.col("closes")[0]["usd"]),
+        lambda done, c: F.array_append(done, alpha * c["usd"] + (1 - alpha) * F.element_at(done, -1)))
+    each = series.select("id", F.inline(F.arrays_zip("closes", levels.alias("smoothed"))))
+    return each.select("id", "closes.date", "closes.usd", "smoothed")
 
 
 def _last_close_before(closes: DataFrame, cutoff) -> DataFrame:

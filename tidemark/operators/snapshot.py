@@ -135,20 +135,19 @@ def member_objects(objects: DataFrame, landed: DataFrame, include_corrupt: bool,
 def duplicate_cards_in_snapshot(objects: DataFrame, landed: DataFrame) -> DataFrame:
     """Card ids found in two or more objects of one snapshot, and whether the copies are identical."""
     members = member_objects(objects, landed, include_corrupt=True)
-    # Two independent hashes of the body (96 bits) stand in for the text, so the
-    # shuffle carries a few bytes per object instead of whole bodies.
-    h1, h2 = F.xxhash64("body"), F.hash("body")
+    # a digest stands in for the text, so the shuffle carries a few bytes per object instead of whole bodies
+    digest = F.sha2("body", 256)
     agg = members.groupBy("snapshot_id", "id").agg(
         F.count(F.lit(1)).alias("copies"),
-        ((F.min(h1) == F.max(h1)) & (F.min(h2) == F.max(h2))).alias("identical"))
+        (F.min(digest) == F.max(digest)).alias("identical"))
     return agg.where(F.col("copies") >= 2)
 
 
-def approx_distinct_cards(objects: DataFrame, landed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct card ids per snapshot (HyperLogLog++; mergeable partial sketches)."""
+def approx_distinct_cards(objects: DataFrame, landed: DataFrame, precision: int = 16) -> DataFrame:
+    """Estimated distinct card ids per snapshot (HyperLogLog sketches of 2**precision buckets)."""
     members = member_objects(objects, landed, include_corrupt=True)
     return members.groupBy("snapshot_id").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", precision)).cast("double").alias("distinct_ids"))
 
 
 def check_snapshot_files(objects: DataFrame, landed: DataFrame) -> DataFrame:

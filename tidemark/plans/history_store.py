@@ -25,6 +25,16 @@ def write_partitions(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
      .partitionBy("snapshot_id").format(fmt).save(path))
 
 
+def clear_partitions(spark: SparkSession, path: str, snapshot_ids: list[str], schema: T.StructType) -> None:
+    """Leave no rows in the partitions of these snapshots; those that don't exist stay absent."""
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "snapshot_id"]))
+    for snapshot_id in snapshot_ids:
+        partition = f"{path}/snapshot_id={snapshot_id}"
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(partition)
+        if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            empty.write.mode("overwrite").parquet(partition)
+
+
 def append_partitions(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     rows.write.mode("append").partitionBy("snapshot_id").format(fmt).save(path)
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import manifests as M
 from tidemark.operators.cards import decode_cards, reject_reason
 from tidemark.operators.snapshot import OBSERVATION_COLUMNS, counted_objects, stamp
-from tidemark.plans.history_store import write_partitions
+from tidemark.schemas import SNAPSHOT_ROW
+from tidemark.plans.history_store import clear_partitions, write_partitions
 from tidemark.sources.responses import decode_bodies, distinct_responses, ingest_ok
 
 
@@ -64,18 +65,18 @@ def resolve_payload(responses: DataFrame, landed: DataFrame, request_id: int,
 def snapshot_rows(objects: DataFrame, landed: DataFrame, snapshot_id: str, on_error: str = "fail"):
     """(accepted rows, rejects, corrupt-flag frame) of one snapshot, lazily.
 
-    With ``on_error='fail'`` the accepted rows carry an ``assert_true`` on
-    every priced card, so evaluating them fails on the first reject.
+    With ``on_error='fail'``, evaluating the accepted rows fails on the first reject.
     """
     one = landed.where(F.col("snapshot_id") == F.lit(snapshot_id))
     decoded = decode_cards(counted_objects(objects, one))
     decoded = decoded.withColumn("reason", reject_reason(decoded))
     bad = decoded.where(~F.col("is_object"))
     if on_error == "fail":
-        check = F.when(F.col("priced") | F.col("reason").isNotNull(),
-                       F.assert_true(F.col("reason").isNull(),
-                                     F.concat(F.lit("rejected card: "), F.coalesce(F.col("reason"), F.lit("")))))
-        accepted = decoded.where(F.col("is_object") & F.col("priced") & F.coalesce(check.isNull(), F.lit(True)))
+        # one expression, so that no other condition can drop a rejected card before it fails the run
+        accepted = decoded.where(
+            F.when(F.col("is_object") & F.col("reason").isNotNull(),
+                   F.raise_error(F.concat(F.lit("rejected card: "), F.col("reason"))).cast("boolean"))
+            .otherwise(F.col("is_object") & F.col("priced")))
     elif on_error == "quarantine":
         accepted = decoded.where(F.col("is_object") & F.col("priced") & F.col("reason").isNull())
     else:
@@ -129,7 +130,8 @@ def backfill_history(spark: SparkSession, objects: DataFrame, landed: DataFrame,
     """Ingest every landed snapshot in one run; returns rows written per snapshot.
 
     Writes the history and the quarantine partitioned by snapshot_id and the
-    list of corrupt snapshots set aside.  Rerunning replaces the same
+    list of corrupt snapshots set aside.  A snapshot that has turned corrupt since an
+    earlier run loses its rows in both.  Rerunning replaces the same
     partitions, so the history is never doubled.
     """
     stage_decoded(objects, landed, staging_path)
@@ -141,6 +143,9 @@ def backfill_history(spark: SparkSession, objects: DataFrame, landed: DataFrame,
                        "snapshot_id", "left_semi")
     rejects = good.where(F.col("reason").isNotNull()).select("snapshot_id", "file_id", "pos", "reason", "body")
     write_partitions(rejects, quarantine_path)
+    late_corrupt = [r["snapshot_id"] for r in health.where("corrupt").select("snapshot_id").collect()]
+    clear_partitions(spark, quarantine_path, late_corrupt, rejects.schema)
+    clear_partitions(spark, history_path, late_corrupt, SNAPSHOT_ROW)
     rows = stamp(good.where(F.col("priced") & F.col("reason").isNull())).select("snapshot_id", *OBSERVATION_COLUMNS)
     write_partitions(rows, history_path)
     from tidemark.plans.history_store import read_history

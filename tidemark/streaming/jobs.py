@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.stamps import snapshot_time
 from tidemark.operators import manifests as M
 from tidemark.operators import snapshot as N
-from tidemark.plans.history_store import write_partitions
+from tidemark.plans.history_store import clear_partitions, write_partitions
 from tidemark.schemas import SNAPSHOT_ROW
 from tidemark.sources.landings import counted_files
 from tidemark.streaming.landing import batch_snapshots, read_landing, run_landing_stream, split_records
@@ -40,20 +39,11 @@ def _replace(spark: SparkSession, rows: DataFrame, path: str, snapshot_ids: list
         present = set(batch_snapshots(rows))
         if present:
             write_partitions(rows.where(F.col("snapshot_id").isin(sorted(present))), path)
-        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "snapshot_id"]))
-        for sid in sorted(set(snapshot_ids) - present):
-            if _exists(spark, f"{path}/snapshot_id={sid}"):
-                empty.write.mode("overwrite").parquet(f"{path}/snapshot_id={sid}")
+        clear_partitions(spark, path, sorted(set(snapshot_ids) - present), schema)
     finally:
         rows.unpersist()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _snapshot_frames(spark: SparkSession, landing: str, sids: list[str]):
     objects, files = split_records(read_landing(spark, landing, sids))
     return objects, files
@@ -80,15 +70,13 @@ def ingest_incremental(spark: SparkSession, landing: str, history: str, quaranti
 
 
 def stream_snapshot_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                           allowance_days: int = 5, files_per_batch: int | None = None) -> None:
-    """Accepted rows and counted files per snapshot, ignoring files landed past the allowance."""
+                           files_per_batch: int | None = None) -> None:
+    """Accepted rows and counted files per snapshot; a file counts however late it lands."""
     def handle(batch: DataFrame, epoch: int) -> None:
         sids = batch_snapshots(batch)
         if not sids:
             return
         objects, files = _snapshot_frames(spark, landing, sids)
-        limit = snapshot_time(F.col("snapshot_id")) + F.make_interval(days=F.lit(allowance_days))
-        files = files.where(F.col("landed_at") <= limit)
         rows = N.count_appended(N.price_snapshot(objects, files))
         nfiles = counted_files(files).groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("files"))
         counts = rows.join(nfiles, "snapshot_id").select("rows", "files", "snapshot_id")
@@ -132,7 +120,7 @@ def stream_latest_price(spark: SparkSession, landing: str, state: str, checkpoin
         _update_prices(spark, landing, prices, sids)
         all_prices = spark.read.schema(SNAPSHOT_PRICE).parquet(prices)
         touched = all_prices.where(F.col("snapshot_id").isin(sids)).select("id")
-        prev = latest_version(spark, f"{state}/current")
+        prev = latest_version(spark, f"{state}/current", below=epoch)
         if prev is not None:
             old = spark.read.parquet(prev)
             touched = touched.unionByName(old.where(F.col("snapshot_id").isin(sids)).select("id")).distinct()
@@ -142,12 +130,13 @@ def stream_latest_price(spark: SparkSession, landing: str, state: str, checkpoin
                  .agg(F.max(F.struct("snapshot_id", "usd")).alias("_l"))
                  .select("id", F.col("_l.snapshot_id").alias("snapshot_id"), F.col("_l.usd").alias("usd")))
         merged = fresh if prev is None else spark.read.parquet(prev).join(touched, "id", "left_anti").unionByName(fresh)
-        merged.write.mode("errorifexists").parquet(f"{state}/current/v={epoch:012d}")
+        # a batch repeated after a crash writes its version again, from the same one before it
+        merged.write.mode("overwrite").parquet(f"{state}/current/v={epoch:012d}")
     run_landing_stream(spark, landing, checkpoint, handle, files_per_batch)
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest ``v=<n>`` folder below ``root``, or None."""
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """The newest complete ``v=<n>`` folder in ``root``, with n under ``below`` if given, or None."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -155,6 +144,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(p)
                    if s.isDirectory() and s.getPath().getName().startswith("v=")
+                   and (below is None or int(s.getPath().getName()[2:]) < below)
                    and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
     return f"{root}/{names[-1]}" if names else None
 
@@ -213,20 +203,17 @@ RESPONSE_ROW = T.StructType([
 
 
 def stream_manifest_resolution(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                               dedupe_horizon: str = "2 days", files_per_batch: int | None = None) -> None:
+                               files_per_batch: int | None = None) -> None:
     """Resolve each bulk-data response as it lands; a request_id landed twice is emitted once.
 
-    De-duplication is the stream's own state keyed by request_id, bounded by
-    a watermark on requested_at; the Parquet sink and the checkpoint make the
+    De-duplication is the stream's own state, one small key for each response, so a
+    response counts however late it lands.  The Parquet sink and the checkpoint make the
     output exactly-once across restarts.
     """
     reader = spark.readStream.schema(RESPONSE_ROW)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = (reader.parquet(landing)
-              .withWatermark("requested_at", dedupe_horizon)
-              .dropDuplicatesWithinWatermark(["request_id"]))
-    resolved = M.resolve_download_uri(stream).drop("entries")
+    resolved = M.resolve_download_uri(reader.parquet(landing)).drop("entries")
     q = (resolved.writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).outputMode("append")
          .trigger(availableNow=True).start())
