@@ -31,7 +31,7 @@ class ByteBpe(dict):
     entries, and pre-tokens over ``longest_kept`` characters are never kept.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memo: int = 250_000,
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memo: int = 600_000,
                  longest_kept: int = 40):
         super().__init__()
         self.ranks, self.memo, self.longest_kept = ranks, memo, longest_kept
