@@ -405,6 +405,12 @@ def backfill_history(spark, base):
     return read_history(spark, f"{root}/history")
 
 
+def run_completeness(spark, base):
+    """Per run, landed shards against announced ones, to hold back runs that miss some."""
+    from tidemark.operators.completeness import run_completeness as compare
+    return compare(spark.read.parquet(f"{base}/announced_shards.parquet"), T.landed_files(spark, base))
+
+
 def run_ingestion_with_quarantine(spark, base):
     """The daily run that sets rejected cards aside and writes the others."""
     return run_ingestion(spark, base, on_error="quarantine")
