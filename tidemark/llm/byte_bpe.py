@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""# The same split for texts of Latin characters only, for which the standard library's faster engine
+# has the same classes; OTHERS finds the characters for which it hasn't.
+LATIN_PATTERN = r""" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+OTHERS = re.compile("[^\x00-\u024f]|[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe]").search
+
 
 class ByteBpe(dict):
     """Encoder and decoder for one rank table.
@@ -40,7 +45,8 @@ class ByteBpe(dict):
         self.letters = np.frombuffer(b"".join(tokens.values()), np.uint8)
         self.spans = np.concatenate([[0], np.cumsum([self.lengths.get(i, 0) for i in range(max(tokens) + 1)])])
         self.older: dict[str, bytes] = {}
-        self.pieces = regex.compile(pattern).findall
+        self.split = regex.compile(pattern).findall
+        self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self.split
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
@@ -109,7 +115,8 @@ class ByteBpe(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        pieces = self.split(text) if OTHERS(text) else self.split_latin(text)
+        return b"".join(map(self.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that these ids stand for."""

@@ -9,7 +9,6 @@ table entries, and the tables can be read and plotted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
