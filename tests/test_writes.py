@@ -96,19 +96,19 @@ def test_replay_rewrites_one_partition_exactly_once(spark, scratch):
     assert HS.read_history(spark, path).where(F.col("snapshot_id") == SNAP).count() == 2
 
 
-@pytest.mark.parametrize("batch_bytes", [1, 512 * 1024 ** 3])
-def test_compaction_keeps_rows_and_reduces_files(spark, scratch, batch_bytes):
+def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     base = data_dir("sf0.001")
     merged = jobs.merge_legacy_history(spark, base)
     path = f"{scratch}/hist"
     merged.repartition(8).write.partitionBy("snapshot_id").parquet(path)
     before = len(glob.glob(f"{path}/snapshot_id=*/*.parquet"))
-    done = HS.compact_history(spark, path, HISTORY_ROW, batch_bytes=batch_bytes)
-    after = len(glob.glob(f"{path}/snapshot_id=*/*.parquet"))
+    done = HS.compact_history(spark, path, f"{scratch}/new", HISTORY_ROW)
+    after = len(glob.glob(f"{scratch}/new/snapshot_id=*/*.parquet"))
     assert len(done) == len(glob.glob(f"{path}/snapshot_id=*"))
-    assert after == len(done) < before
-    back = HS.read_history(spark, path, HISTORY_ROW)
-    assert normalized(tuple(r) for r in back.collect()) == normalized(tuple(r) for r in merged.collect())
+    assert after == len(done) < before == len(glob.glob(f"{path}/snapshot_id=*/*.parquet"))
+    want = normalized(tuple(r) for r in merged.collect())
+    for folder in (path, f"{scratch}/new"):  # the old history stays readable
+        assert normalized(tuple(r) for r in HS.read_history(spark, folder, HISTORY_ROW).collect()) == want
 
 
 def _run_fixture(spark):

@@ -275,15 +275,18 @@ def card_catalogue(spark, base):
 
 
 def new_and_dropped_cards(spark, base):
-    return K.new_and_dropped_cards(K.snapshot_members(*_in(spark, base)))
+    tables = _in(spark, base)
+    return K.new_and_dropped_cards(K.snapshot_members(*tables), K.good_snapshots(*tables))
 
 
 def price_availability_changes(spark, base):
-    return K.price_availability_changes(K.snapshot_members(*_in(spark, base)))
+    tables = _in(spark, base)
+    return K.price_availability_changes(K.snapshot_members(*tables), K.good_snapshots(*tables))
 
 
 def card_attribute_changes(spark, base):
-    return K.card_attribute_changes(K.snapshot_members(*_in(spark, base)))
+    tables = _in(spark, base)
+    return K.card_attribute_changes(K.snapshot_members(*tables), K.good_snapshots(*tables))
 
 
 # ---- manifests and responses ----------------------------------------------------------------

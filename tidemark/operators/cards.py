@@ -26,6 +26,9 @@ from tidemark.schemas import CARD_FIELDS, CATALOGUE_FIELDS
 
 _P = "_card"
 
+# A number in the usd member of a body's prices, as it is written there.
+USD_LITERAL = r'"prices"\s*:\s*\{[^{}]*"usd"\s*:\s*(-?\d[\d.eE+-]*)'
+
 
 def _m(name: str) -> Column:
     return F.col(_P)[name]
@@ -76,9 +79,12 @@ def decode_cards(objects: DataFrame, extra_fields: bool = False) -> DataFrame:
     carried += ["priced"]
     t = F.col("_utype")
     as_string = F.variant_get(u, "$", "string")
+    literal = F.nullif(F.regexp_extract("body", USD_LITERAL, 1), F.lit(""))  # 2.50 stays 2.50
     df = df.select(*carried, "_utype",
                    F.when(~F.col("priced"), F.lit(None).cast("string"))
-                   .when(t == F.lit("STRING"), as_string).otherwise(F.to_json(u)).alias("usd_text"))
+                   .when(t == F.lit("STRING"), as_string)
+                   .when(is_number_type(t), F.coalesce(literal, F.to_json(u)))
+                   .otherwise(F.to_json(u)).alias("usd_text"))
     carried += ["usd_text"]
     # 6. the value: a valid price text or a JSON number
     raw = (F.when(~F.col("priced"), F.lit(None).cast("double"))

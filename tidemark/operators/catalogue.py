@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.cards import reject_reason
-from tidemark.operators.snapshot import member_objects
+from tidemark.operators.snapshot import counted_objects, member_objects, snapshot_health
 from tidemark.schemas import CATALOGUE_FIELDS
+from tidemark.sources.landings import counted_files
 
 DIFF_FIELDS = ("name", "set", "collector_number", "rarity")
 
@@ -34,10 +35,15 @@ def snapshot_members(objects: DataFrame, landed: DataFrame, extra_fields: bool =
                       F.col("_p").cast("boolean").alias("priced"))
 
 
-def snapshot_order(members: DataFrame) -> DataFrame:
-    """(snapshot_id, prev_snapshot_id) for the snapshots that have members; one row per run."""
-    snaps = members.select("snapshot_id").distinct()
-    return snaps.withColumn("prev_snapshot_id", F.lag("snapshot_id").over(Window.orderBy("snapshot_id")))
+def good_snapshots(objects: DataFrame, landed: DataFrame) -> DataFrame:
+    """Landed snapshots that aren't corrupt, those without any card included; one row per run."""
+    corrupt = snapshot_health(counted_objects(objects, landed)).where("corrupt")
+    return counted_files(landed).select("snapshot_id").distinct().join(corrupt, "snapshot_id", "left_anti")
+
+
+def snapshot_order(snapshots: DataFrame) -> DataFrame:
+    """(snapshot_id, prev_snapshot_id) of each snapshot; one row per run."""
+    return snapshots.withColumn("prev_snapshot_id", F.lag("snapshot_id").over(Window.orderBy("snapshot_id")))
 
 
 def card_catalogue(members: DataFrame) -> DataFrame:
@@ -49,15 +55,15 @@ def card_catalogue(members: DataFrame) -> DataFrame:
         "id", *CATALOGUE_FIELDS, "first_snapshot", "last_snapshot")
 
 
-def _paired(members: DataFrame):
-    order = F.broadcast(snapshot_order(members).where(F.col("prev_snapshot_id").isNotNull()))
+def _paired(members: DataFrame, snapshots: DataFrame):
+    order = F.broadcast(snapshot_order(snapshots).where(F.col("prev_snapshot_id").isNotNull()))
     cur = members.join(order, "snapshot_id")
     return order, cur
 
 
-def new_and_dropped_cards(members: DataFrame) -> DataFrame:
+def new_and_dropped_cards(members: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Ids that enter (new) or leave (dropped) between consecutive snapshots."""
-    order, cur = _paired(members)
+    order, cur = _paired(members, snapshots)
     prev = members.select(F.col("snapshot_id").alias("prev_snapshot_id"), "id")
     new = (cur.select("snapshot_id", "prev_snapshot_id", "id")
            .join(prev, ["prev_snapshot_id", "id"], "left_anti").withColumn("change", F.lit("new")))
@@ -69,23 +75,23 @@ def new_and_dropped_cards(members: DataFrame) -> DataFrame:
     return new.select(*cols).unionByName(dropped.select(*cols))
 
 
-def _both(members: DataFrame) -> DataFrame:
-    order, cur = _paired(members)
+def _both(members: DataFrame, snapshots: DataFrame) -> DataFrame:
+    order, cur = _paired(members, snapshots)
     prev = members.select(F.col("snapshot_id").alias("prev_snapshot_id"), "id",
                           *[F.col(c).alias(f"old_{c}") for c in members.columns if c not in ("snapshot_id", "id")])
     return cur.join(prev, ["prev_snapshot_id", "id"])
 
 
-def price_availability_changes(members: DataFrame) -> DataFrame:
+def price_availability_changes(members: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Ids present in consecutive snapshots whose priced status flips."""
-    b = _both(members).where(F.col("priced") != F.col("old_priced"))
+    b = _both(members, snapshots).where(F.col("priced") != F.col("old_priced"))
     return b.select("snapshot_id", "prev_snapshot_id", "id",
                     F.when(F.col("priced"), "gained_price").otherwise("lost_price").alias("change"))
 
 
-def card_attribute_changes(members: DataFrame) -> DataFrame:
+def card_attribute_changes(members: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per id, field and consecutive snapshot pair whose value differs (null differs from text)."""
-    b = _both(members)
+    b = _both(members, snapshots)
     diffs = F.array(*[F.when(~F.col(f).eqNullSafe(F.col(f"old_{f}")),
                              F.struct(F.lit(f).alias("field"), F.col(f"old_{f}").alias("old"),
                                       F.col(f).alias("new"))) for f in DIFF_FIELDS])

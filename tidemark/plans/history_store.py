@@ -72,64 +72,28 @@ def replay_snapshot(rows: DataFrame, snapshot_id: str, path: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def compact_history(spark: SparkSession, path: str, schema: T.StructType,
-                    target_bytes: int = 128 * 1024 * 1024,
-                    batch_bytes: int = 512 * 1024 ** 3) -> list[str]:
-    """Rewrite each partition of a history into fewer, larger files, in place.
-
-    Partitions are taken in batches of up to ``batch_bytes`` of input; each
-    batch is one Spark job that reads its partitions, shuffles every
-    partition's rows into one bucket per ``target_bytes`` of its input, and
-    writes them to a staging folder.  Each partition is then swapped in by
-    directory renames, so a partition is always either the old set of files
-    or the new one.  The old files are not deleted: they are moved to
-    ``_replaced/<run>/`` inside the history folder, which readers skip, for
-    the owner to purge.  Returns the partitions rewritten.
+def compact_history(spark: SparkSession, path: str, compacted: str, schema: T.StructType,
+                    target_bytes: int = 128 * 1024 * 1024) -> list[str]:
+    """Write a history anew into the folder ``compacted``, in fewer, larger files.
+
+    One job spreads every partition's rows over one bucket per ``target_bytes`` of its
+    files, so a large partition is written by many tasks.  The old history isn't touched:
+    readers keep it until they are pointed to the new folder, which is complete once it
+    holds ``_SUCCESS``.  After a crash, compact again into another folder.  Snapshots written to the old
+    history meanwhile are not in the new one, so hold back ingestion.  Returns the
+    partition folders written.
     """
-    import uuid
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = Path(path)
-    fs = root.getFileSystem(conf)
-    run = uuid.uuid4().hex[:12]
-    staging_root = Path(root, f"_staging-{run}")
-    replaced_root = Path(Path(root, "_replaced"), run)
-    parts = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("snapshot_id="):
-            size = fs.getContentSummary(status.getPath()).getLength()
-            parts.append((name, status.getPath(), size))
-    batches, batch, held = [], [], 0
-    for p in parts:
-        if batch and held + p[2] > batch_bytes:
-            batches.append(batch)
-            batch, held = [], 0
-        batch.append(p)
-        held += p[2]
-    if batch:
-        batches.append(batch)
-    done = []
-    for batch in batches:
-        files = {name: max(1, int(-(-size // target_bytes))) for name, _, size in batch}
-        counts = {_partition_value(name): n for name, n in files.items()}
-        df = (spark.read.schema(_with_partition_last(schema)).option("basePath", path)
-              .parquet(*[part.toString() for _, part, _ in batch])
-              .select(*[F.col(f.name) for f in schema.fields]))
-        bucket_count = F.create_map(*[x for v, n in counts.items() if v is not None
-                                      for x in (F.lit(v), F.lit(n))])
-        n_rows = F.coalesce(bucket_count[F.col("snapshot_id")], F.lit(counts.get(None, 1)))
-        bucket = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields]), n_rows)
-        (df.repartition(sum(files.values()), F.col("snapshot_id"), bucket)
-         .write.mode("errorifexists").partitionBy("snapshot_id").parquet(staging_root.toString()))
-        fs.mkdirs(replaced_root)
-        for name, part, _ in batch:
-            staged = Path(staging_root, name)
-            if not fs.exists(staged):
-                continue
-            fs.rename(part, Path(replaced_root, name))
-            fs.rename(staged, part)
-            done.append(name)
-        fs.delete(staging_root, True)
-    return done
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in fs.listStatus(root)
+               if s.isDirectory() and s.getPath().getName().startswith("snapshot_id=")]
+    files = {f.getName(): max(1, -(-fs.getContentSummary(f).getLength() // target_bytes)) for f in folders}
+    sizes = spark.createDataFrame([(_partition_value(name), n) for name, n in files.items()],
+                                  "part string, files bigint")
+    rows = read_history(spark, path, schema)
+    spread = (rows.join(F.broadcast(sizes), F.col("snapshot_id").eqNullSafe(F.col("part")), "left")
+              .withColumn("bucket", F.pmod(F.xxhash64(*schema.names), F.coalesce("files", F.lit(1)))))
+    (spread.repartition(max(1, sum(files.values())), "snapshot_id", "bucket").select(*schema.names)
+     .write.mode("errorifexists").partitionBy("snapshot_id").parquet(compacted))
+    return sorted(files)
