@@ -97,6 +97,19 @@ def stamp_batch(spark, base):
     return N.stamp_batch(T.landed_files(spark, base))
 
 
+def multi_price_history(spark, base):
+    """Write every kind of price to a history and the rejected ones, with their reasons, to a quarantine."""
+    from tidemark.operators.all_prices import judged_prices
+    from tidemark.plans.history_store import write_partitions
+    root = S.work_dir(spark, "all-prices")
+    judged_prices(*_in(spark, base)).write.parquet(f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
+    judged.where("reason IS NOT NULL").write.parquet(f"{root}/quarantine")
+    write_partitions(judged.where("reason IS NULL").select("snapshot_id", "id", "kind", "price"), f"{root}/history")
+    return (spark.read.schema("id string, kind string, price double, snapshot_id string").parquet(f"{root}/history")
+            .select("snapshot_id", "id", "kind", "price"))
+
+
 def duplicate_cards_in_snapshot(spark, base):
     return N.duplicate_cards_in_snapshot(*_in(spark, base))
 
@@ -118,7 +131,17 @@ def _log(spark, base):
 
 
 def import_legacy_log(spark, base):
-    return L.import_legacy_log(_log(spark, base))
+    """Write the log's typed history and its rejected lines; return the history."""
+    from tidemark.plans.files import import_log
+    root = S.work_dir(spark, "log-import")
+    import_log(_log(spark, base), f"{root}/history", f"{root}/quarantine")
+    return read_imported(spark, f"{root}/history", "line_id")
+
+
+def read_imported(spark, path: str, position: str):
+    fields = "observed_at timestamp, name string, id string, collector_number string, `set` string, rarity string, usd double"
+    rows = spark.read.schema(f"{position} bigint, {fields}, snapshot_id string").parquet(path)
+    return rows.select(position, "snapshot_id", *[c for c in rows.columns if c not in (position, "snapshot_id")])
 
 
 def legacy_log_rejects(spark, base):
@@ -241,6 +264,17 @@ def forecast_next_price(spark, base):
     return A.forecast_next_price(_closes(spark, base), FORECAST_CUTOFF)
 
 
+def market_index(spark, base):
+    return A.market_index(_closes(spark, base))
+
+
+def price_glitches(spark, base):
+    """Closes that are plainly wrong prices; the others are written to a table of their own."""
+    path = S.work_dir(spark, "judged-closes")
+    A.judged_closes(_closes(spark, base)).write.partitionBy("glitch").parquet(path)  # glitch=false holds the clean ones
+    return spark.read.parquet(path).where("glitch").drop("glitch")
+
+
 def set_value_index(spark, base):
     obs = _obs(spark, base)
     return P.set_value_index(H.daily_close_price(obs).select("id", "date", "usd"), H.latest_price(obs))

@@ -207,3 +207,35 @@ def price_drawdown(closes: DataFrame) -> DataFrame:
             .select("id", F.col("_m.peak_date").alias("peak_date"), F.col("_m.peak_usd").alias("peak_usd"),
                     F.col("_m.date").alias("trough_date"), F.col("_m.usd").alias("trough_usd"),
                     F.col("_m.drawdown").alias("drawdown")))
+
+
+def market_index(closes: DataFrame) -> DataFrame:
+    """How the market as a whole moved from each day with closes to the next, from 100 on.
+
+    ``change`` is the geometric mean of the price ratios of the cards that have a positive
+    close on both days, so cards that come, go or miss a price don't move the index.  Cards
+    are matched by their own previous close; only one row per day meets the unpartitioned window.
+    """
+    dates = closes.select("date").distinct()
+    in_order = Window.orderBy("date")
+    previous = F.broadcast(dates.withColumn("_previous", F.lag("date").over(in_order)))
+    moves = closes.select("date", "usd", F.lag("date").over(_by_id()).alias("_date"), F.lag("usd").over(_by_id()).alias("_usd"))
+    both = (F.col("_date") == F.col("_previous")) & (F.col("usd") > 0) & (F.col("_usd") > 0)
+    ratio = F.when(both, F.log(F.col("usd") / F.col("_usd")))
+    days = moves.join(previous, "date").groupBy("date", "_previous").agg(
+        F.count(ratio).alias("cards"), F.coalesce(F.avg(ratio), F.lit(0.0)).alias("_log"))
+    return days.select("date", "cards", F.when(F.col("_previous").isNotNull(), F.exp("_log") - 1).alias("change"),
+                       (100 * F.exp(F.sum("_log").over(in_order))).alias("index"))
+
+
+def judged_closes(closes: DataFrame, around: int = 3, factor: float = 4.0) -> DataFrame:
+    """Closes with ``typical_usd``, the lower median of the closes around each, and whether it is a ``glitch``.
+
+    A glitch is more than ``factor`` times the typical price, or less than that part of it.  A lasting
+    change of price is none once enough closes confirm it.
+    """
+    near = F.array_sort(F.collect_list("usd").over(_by_id().rowsBetween(-around, around)))
+    judged = closes.select("id", "date", "usd", near.alias("_near")).select(
+        "id", "date", "usd", F.element_at("_near", F.floor((F.size("_near") + 1) / 2).cast("int")).alias("typical_usd"))
+    far = (F.col("usd") > factor * F.col("typical_usd")) | (factor * F.col("usd") < F.col("typical_usd"))
+    return judged.withColumn("glitch", far)

@@ -10,7 +10,7 @@ array functions on its own row, so resolution needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json_members as J
@@ -26,11 +26,24 @@ def _entry(e):
                     J.literal_text(F.variant_get(e, "$.updated_at", "variant")).alias("updated_at"))
 
 
+def manifest_entries() -> Column:
+    """The parsed ``data`` array as entries of type, download_uri and updated_at."""
+    return F.transform("data", _entry)
+
+
+def first_entry(dataset: str) -> tuple[Column, Column, Column]:
+    """Of the ``entries``: whether one has this type, the first such one's download_uri, and the error."""
+    matches = F.filter("entries", lambda e: e["type"] == F.lit(dataset))
+    found = F.size(matches) > 0
+    uri = F.when(found, F.get(matches, 0)["download_uri"])
+    return found, uri, F.when(~found, F.lit("not_found")).when(uri.isNull(), F.lit("no_uri"))
+
+
 def manifests(responses: DataFrame) -> DataFrame:
     """Accepted bulk-data responses with ``entries``: data as an array of (type, download_uri, updated_at)."""
     df = decode_bodies(distinct_responses(responses))
     df = df.where((F.col("endpoint") == BULK_DATA) & ingest_ok(F.col("status")) & F.col("has_data"))
-    return df.select("request_id", "requested_at", F.transform("data", _entry).alias("entries"))
+    return df.select("request_id", "requested_at", manifest_entries().alias("entries"))
 
 
 def scan_manifest(responses: DataFrame) -> DataFrame:
@@ -49,11 +62,7 @@ def filter_manifest_type(entries: DataFrame, dataset: str = DEFAULT_DATASET) ->
 def resolve_download_uri(responses: DataFrame, dataset: str = DEFAULT_DATASET) -> DataFrame:
     """Per accepted manifest: found, the first match's download_uri, and an error."""
     m = manifests(responses)
-    matches = F.filter("entries", lambda e: e["type"] == F.lit(dataset))
-    first = F.get(matches, 0)
-    found = F.size(matches) > 0
-    uri = F.when(found, first["download_uri"])
-    error = F.when(~found, F.lit("not_found")).when(uri.isNull(), F.lit("no_uri"))
+    found, uri, error = first_entry(dataset)
     return m.select("request_id", "requested_at", found.alias("found"), uri.alias("download_uri"),
                     error.alias("error"), F.size("entries").cast("int").alias("entries"))
 

@@ -44,14 +44,18 @@ def probe_ok(status: Column) -> Column:
 
 
 def decode_bodies(responses: DataFrame) -> DataFrame:
-    """Add endpoint, body_json (one JSON object), has_data (its data is an array) and the parsed members."""
+    """Add the endpoint and what ``parse_bodies`` adds."""
+    return parse_bodies(responses).withColumn("endpoint", endpoint(F.col("url")))
+
+
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add body_json (one JSON object), has_data (its data is an array) and the parsed members."""
     parsed = F.from_json(F.col("body"), RESPONSE_PARSE_SCHEMA,
                          {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
     df = responses.withColumn("_resp", parsed)
     body_json = J.is_object(F.col("_resp"), F.coalesce(F.col("body"), F.lit("")))
     data = F.col("_resp")["data"]
-    return (df.withColumn("endpoint", endpoint(F.col("url")))
-              .withColumn("body_json", F.coalesce(body_json, F.lit(False)))
+    return (df.withColumn("body_json", F.coalesce(body_json, F.lit(False)))
               .withColumn("has_data", F.col("body_json") & F.coalesce(J.vtype(data).startswith("ARRAY"), F.lit(False)))
               .withColumn("data", F.when(F.col("has_data"), F.variant_get(data, "$", "array<variant>")))
               .withColumn("total_cards_member", F.col("_resp")["total_cards"])
