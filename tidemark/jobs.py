@@ -272,7 +272,8 @@ def price_glitches(spark, base):
     """Closes that are plainly wrong prices; the others are written to a table of their own."""
     path = S.work_dir(spark, "judged-closes")
     A.judged_closes(_closes(spark, base)).write.partitionBy("glitch").parquet(path)  # glitch=false holds the clean ones
-    return spark.read.parquet(path).where("glitch").drop("glitch")
+    judged = spark.read.schema("id string, date date, usd double, typical_usd double, glitch boolean").parquet(path)
+    return judged.where("glitch").drop("glitch")
 
 
 def set_value_index(spark, base):
