@@ -6,11 +6,10 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from tests.fixtures import card, landed, objects, ts, with_usd
-from tidemark.operators import analytics, catalogue, search
+from tidemark.operators import analytics, catalogue, history, legacy, search
 from tidemark.operators.all_prices import judged_prices
 from tidemark.operators.cards import extract_price
 from tidemark.operators.snapshot import price_snapshot
@@ -115,3 +114,21 @@ def test_search_in_very_long_names(spark):
     asked = spark.createDataFrame([(1, "FOX ember"), (2, "x"), (3, "r e"), (4, "foxy")], "request_id bigint, q string")
     got = {tuple(r) for r in search.batch_search(asked, names).collect()}
     assert got == {(1, "c1"), (2, "c1"), (2, "c2"), (3, "c1")}
+
+
+def test_runs_that_were_cut_short_leave_the_history(spark):
+    log = spark.createDataFrame(
+        [(1, "17/04/2025, 08:00:00", "Fox", "c1", "1", "a", "rare", "1.5"), (2, "17/04/2025, 08:00:00", "Ember", "c", None, None, None, None),
+         (3, "17/04/2025, 08:05:00", "Fox", "c1", "1", "a", "rare", "1.5")],
+        "line_id bigint, " + ", ".join(f"`{c}` string" for c in legacy.LOG_COLUMNS))
+    whole = legacy.without_partial_runs(legacy.import_legacy_log(log), legacy.drop_partial_runs(log))
+    assert [r["line_id"] for r in whole.collect()] == [3]
+
+
+def test_merging_a_run_again_changes_nothing(spark):
+    current = spark.createDataFrame([("c1", 1.0, ts(17), ts(17), 1), ("c2", 1.0, ts(17), ts(17), 1)],
+                                    "id string, usd double, observed_at timestamp, first_seen timestamp, changes bigint")
+    run = spark.createDataFrame([("c1", 2.0, ts(18)), ("c3", 5.0, ts(18))], "id string, usd double, observed_at timestamp")
+    once = history.merge_run(current, run)
+    assert rows(history.merge_run(once, run)) == rows(once)
+    assert {(r["id"], r["usd"], r["changes"]) for r in once.collect()} == {("c1", 2.0, 2), ("c2", 1.0, 1), ("c3", 5.0, 1)}

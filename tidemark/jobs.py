@@ -153,7 +153,12 @@ def format_timestamp(spark, base):
 
 
 def drop_partial_runs(spark, base):
-    return L.drop_partial_runs(_log(spark, base))
+    """Write the log's history without the runs that a crash cut short; return all runs, those flagged."""
+    from tidemark.plans.history_store import write_partitions
+    log = _log(spark, base)
+    runs = L.drop_partial_runs(log)
+    write_partitions(L.without_partial_runs(L.import_legacy_log(log), runs), S.work_dir(spark, "whole-runs"))
+    return runs
 
 
 # ---- history ----------------------------------------------------------------------------
@@ -165,13 +170,22 @@ def accumulate_history(spark, base):
 
 
 def merge_legacy_history(spark, base):
+    """Write the merged history, partitioned by snapshot_id, and read it back."""
+    from tidemark.plans.history_store import read_history, write_partitions
+    from tidemark.schemas import HISTORY_ROW
+    path = S.work_dir(spark, "merged-history")
+    write_partitions(_merged(spark, base), path)
+    return read_history(spark, path, HISTORY_ROW)
+
+
+def _merged(spark, base):
     objects, landed = _in(spark, base)
     log = L.import_legacy_log(T.price_log(spark, base))
     return H.merge_legacy_history(log, N.price_snapshot(objects, landed))
 
 
 def _obs(spark, base):
-    return H.observations(merge_legacy_history(spark, base))
+    return H.observations(_merged(spark, base))
 
 
 def daily_close_price(spark, base):
