@@ -36,3 +36,8 @@ def parse_log_text(text: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     return F.to_date(ts)
+
+
+def landed_late(landed_at: Column, snapshot_id: Column) -> Column:
+    """True for a file that landed more than 24 hours after its snapshot's time."""
+    return landed_at > snapshot_time(snapshot_id) + F.expr("INTERVAL 24 HOURS")

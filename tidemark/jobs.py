@@ -278,6 +278,16 @@ def forecast_next_price(spark, base):
     return A.forecast_next_price(_closes(spark, base), FORECAST_CUTOFF)
 
 
+def backtest_forecast(spark, base):
+    """Write forecasts of all past closes, and their mean errors per date; return the forecasts."""
+    root = S.work_dir(spark, "backtest")
+    A.candidate_forecasts(_closes(spark, base)).write.parquet(f"{root}/candidates")
+    A.backtest_forecast(spark.read.parquet(f"{root}/candidates")).write.parquet(f"{root}/forecasts")
+    forecasts = spark.read.parquet(f"{root}/forecasts")
+    A.forecast_errors(forecasts).write.parquet(f"{root}/errors")
+    return forecasts
+
+
 def market_index(spark, base):
     return A.market_index(_closes(spark, base))
 

@@ -183,6 +183,55 @@ def forecast_next_price(closes: DataFrame, cutoff: str = "2025-07-29") -> DataFr
     return final.select("id", pred.alias("predicted_usd"))
 
 
+def candidate_forecasts(closes: DataFrame, recent: int = 5) -> DataFrame:
+    """What several simple models would have forecast for every close that has an earlier one.
+
+    ``candidates`` holds, from the card's last ``recent`` closes before that date: the last one,
+    the lower median of three, that of all, and the geometric mean.  Infinite closes are left out
+    and negative ones count as 0; a card without any usable close gets 0.
+    """
+    usable = F.when(F.abs("usd") < float("inf"), F.greatest("usd", F.lit(0.0)))
+    past = closes.select("id", "date", "usd", F.lag("usd").over(_by_id()).alias("last_usd"), F.lag("date").over(_by_id()).alias("_date"),
+                         F.collect_list(usable).over(_by_id().rowsBetween(-recent, -1)).alias("_past"))
+
+    def median(prices):
+        return F.get(F.array_sort(prices), F.floor((F.size(prices) - 1) / 2).cast("int"))
+
+    last_three = F.slice("_past", F.greatest(F.size("_past") - 2, F.lit(1)), F.lit(3))
+    logs = F.aggregate("_past", F.lit(0.0), lambda total, x: total + F.log(x + 0.01))
+    models = [F.get("_past", F.size("_past") - 1), median(last_three), median(F.col("_past")),
+              F.greatest(F.exp(F.try_divide(logs, F.size("_past"))) - 0.01, F.lit(0.0))]
+    return past.where(F.col("_date").isNotNull()).select(
+        "id", "date", "usd", "last_usd", F.array(*[F.coalesce(m, F.lit(0.0)) for m in models]).alias("candidates"))
+
+
+def backtest_forecast(forecasts: DataFrame, models: int = 4, margin: float = 0.02) -> DataFrame:
+    """Forecast of every close by the model that had the smallest error on all earlier dates.
+
+    Another model replaces the last close only once its summed error is smaller by ``margin``.
+    Nothing dated on or after a close has a part in its forecast.  Errors are summed as whole
+    millionths, so the choice doesn't depend on the order of rows.  One row per date meets the
+    unpartitioned window and is broadcast.
+    """
+    finite = F.abs("usd") < float("inf")
+    errors = [F.sum(F.when(finite, F.round(_log_err(F.col("candidates")[k], F.greatest("usd", F.lit(0.0))) * 1e6).cast("bigint")))
+              .alias(f"e{k}") for k in range(models)]
+    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.sum(f"e{k}").over(earlier).cast("double") * (1.0 if k else 1 - margin) for k in range(models)]
+    best = F.array_min(F.array(*[F.struct(total.alias("error"), F.lit(k).alias("model")) for k, total in enumerate(sums)]))
+    chosen = forecasts.groupBy("date").agg(*errors).select("date", best["model"].alias("_model"))
+    return forecasts.join(F.broadcast(chosen), "date").select(
+        "id", "date", "usd", "last_usd", F.get("candidates", F.col("_model")).alias("predicted_usd"))
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Per date, the mean error of the forecasts and of simply keeping the last close."""
+    actual = F.greatest("usd", F.lit(0.0))
+    return backtest.groupBy("date").agg(
+        F.count(F.lit(1)).alias("closes"), F.avg(_log_err(F.col("predicted_usd"), actual)).alias("forecast_error"),
+        F.avg(_log_err(F.col("last_usd"), actual)).alias("last_close_error"))
+
+
 def price_drawdown(closes: DataFrame) -> DataFrame:
     """The deepest fall of each card's close below its running peak.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.stamps import log_text, snapshot_time
+from tidemark.functions.stamps import landed_late, log_text, snapshot_time
 from tidemark.operators.cards import decode_cards, reject_reason
 from tidemark.schemas import CARD_FIELDS
 from tidemark.functions.json_members import body_is_object
@@ -160,7 +160,7 @@ def check_snapshot_files(objects: DataFrame, landed: DataFrame) -> DataFrame:
     per_file = (objects.join(counted.select("file_id"), "file_id")
                 .select("file_id", (~body_is_object(F.col("body"))).cast("int").alias("bad"))
                 .groupBy("file_id").agg(F.count(F.lit(1)).alias("objects"), F.max("bad").alias("bad")))
-    late = F.col("landed_at") > snapshot_time(F.col("snapshot_id")) + F.expr("INTERVAL 24 HOURS")
+    late = landed_late(F.col("landed_at"), F.col("snapshot_id"))
     files = counted.join(per_file, "file_id", "left")
     per_counted = files.groupBy("snapshot_id").agg(
         F.sum(F.when(F.col("objects").isNull(), 1).otherwise(0)).cast("bigint").alias("empty_files"),
