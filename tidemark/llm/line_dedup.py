@@ -1,17 +1,25 @@
-"""Remove passages that repeat, by overlapping windows of three lines.
+"""Remove passages that repeat, by overlapping windows of lines and of words.
 
-Every three consecutive lines form a window.  A window that occurs more than
-once in the whole corpus keeps its first occurrence, in the order of document id
-and position.  Later ones are covered, and a document loses the union of its
-covered lines.  Built-in functions only.
+Every three consecutive lines form a window, which finds passages of short lines.  A
+window of words begins at every clause, spans at least ``LEAST`` characters and goes on to the
+end of its last clause, which finds passages inside lines that differ elsewhere.  A
+window that occurs more than once in the whole corpus keeps its first occurrence, in
+the order of document id and position.  Later ones are covered, and a document loses
+the union of its covered lines and words.  Built-in functions only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+LEAST, MORE = 120, 60  # characters of a window of words, and how many more it may take to end with a clause
+MARKS = ".!?;:,"
+CLAUSE_END = rf"(?:[{MARKS}]\s|\n)"
+PASSAGE = rf"(?s){CLAUSE_END}(?=(\S.{{{LEAST - 1}}}[^{MARKS}\n]{{0,{MORE}}}+\S*+))"
 
 
 def digest(value: Column) -> Column:
@@ -19,45 +27,93 @@ def digest(value: Column) -> Column:
     return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit("second"), value).alias("b"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def passages(text: Column) -> Column:
+    """The window of words at each clause of a text, but for the last clauses, where too little follows."""
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(PASSAGE), F.lit(1))
+
+
+def changed(items: Column, places: Column, change: Callable[[Column], Column]) -> Column:
+    """The items, those at these places changed; the effort doesn't grow with the number of places for each item."""
+    numbers = F.sequence(F.lit(0), F.size(items) - 1)
+
+    def merged(found: Column) -> Column:
+        same = F.transform(F.array_except(numbers, found), lambda i: F.struct(i.alias("i"), F.get(items, i).alias("item")))
+        other = F.transform(F.array_intersect(numbers, found),
+                            lambda i: F.struct(i.alias("i"), change(F.get(items, i)).alias("item")))
+        return F.array_sort(F.concat(same, other))["item"]
+
+    return once(places, merged)
+
+
 def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Return ``docs`` with repeated passages taken out of the text column.
 
-    All columns and rows stay, and three are added: ``lines_removed``, ``lines_total`` and
-    ``removed_lines`` (their 0-based numbers, ascending).  A text of one or two lines is a
-    single window, so only its exact repetition as a whole is removed.  Lines that hold only
-    white space count as lines.  A null text stays null and an empty one stays empty.  Rows
-    that agree in id and text are one document and are treated alike; among rows without an
-    id, or with equal ids, the text's hash settles the order.
+    All columns and rows stay, and four are added: ``lines_removed``, ``lines_total``,
+    ``removed_lines`` (their 0-based numbers, ascending) and ``lines_shortened`` (how many
+    lines lost only a part).  A text of one or two lines is a single window of lines, besides its
+    windows of words.  Lines that hold only white space count as lines.  A null text stays
+    null and an empty one stays empty.  Rows that agree in id and text are one document and
+    are treated alike; among rows without an id, or with equal ids, the text's hash settles
+    the order.
     """
     names = docs.columns
     key = F.struct(F.col(id_column).alias("id"), digest(F.col(text)).alias("own"))
-    lines = F.split(F.col(text), "\n", -1)
-    windows = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0))),
-        lambda i: digest(F.array_join(F.slice("lines", i + 1, WINDOW), "\n")))
-    found = (docs.where(F.length(text) > 0).select(key.alias("key"), lines.alias("lines"))
-             .select("key", F.posexplode(windows).alias("pos", "window")))
+    # Windows of lines have even places and those of words odd ones, so one order holds for each kind.
+    by_line = once(F.split(F.col("text"), "\n", -1), lambda lines: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(lines) - WINDOW, F.lit(0))),
+        lambda i: F.struct((i * 2).alias("pos"), digest(F.array_join(F.slice(lines, i + 1, WINDOW), "\n")).alias("window"))))
+    by_word = F.transform(passages(F.col("text")), lambda passage, k: F.struct(
+        (k * 2 + 1).alias("pos"), digest(F.concat(F.lit("words "), passage)).alias("window")))
+    found = (docs.where(F.length(text) > 0).select(key.alias("key"), F.col(text).alias("text"))
+             .select("key", F.inline(F.concat(by_line, by_word))))
+    place = F.xxhash64("key", "pos")
     first = (found.groupBy("window")
-             .agg(F.min(F.struct("key", "pos")).alias("first"), F.max(F.struct("key", "pos")).alias("last"))
-             .where("first != last").select("window", "first"))
+             .agg(F.min(F.struct("key", "pos")).alias("first"), F.min(place).alias("x"), F.max(place).alias("y"))
+             .where("x != y").select("window", "first"))
     covered = (found.join(first, "window").where(F.struct("key", "pos") != F.col("first"))
-               .groupBy("key").agg(F.collect_set("pos").alias("starts"))
-               .select("key", F.array_sort(F.array_distinct(F.flatten(F.transform(
-                   "starts", lambda p: F.sequence(p, p + WINDOW - 1))))).alias("covered")))
+               .groupBy("key").agg(F.collect_set("pos").alias("places")))
     return rebuild(docs.select(F.struct(*names).alias("doc"), key.alias("key")), covered, names, text)
 
 
+def without_words(text: Column, numbers: Column) -> Column:
+    """The text without the words of the passages with these numbers; its line breaks all stay."""
+    def cut(words: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).rlike(r"^\S") & (
+            (i == 0) | F.coalesce(F.get(words, i - 1), F.lit("")).rlike(rf"{CLAUSE_END}\z")))
+        spans = once(starts, lambda at: once(passages(text), lambda found: F.transform(
+            numbers, lambda k: F.sequence(F.get(at, k), F.get(at, k) + F.regexp_count(F.get(found, k), F.lit(r"\S+")) - 1))))
+        return F.array_join(changed(words, F.flatten(spans), lambda word: F.regexp_replace(word, r"[^\n]+", "")), "")
+
+    return F.when(F.size(numbers) == 0, text).otherwise(once(F.split(text, r"(?<=\s)(?=\S)", -1), cut))
+
+
 def rebuild(keyed: DataFrame, covered: DataFrame, names: list[str], text: str) -> DataFrame:
-    """Join the covered line numbers to the documents and write the other lines anew."""
-    joined = keyed.join(covered.select(F.col("key").alias("hit"), "covered"), F.col("key").eqNullSafe(F.col("hit")),
+    """Join the covered places to the documents and write what is left anew."""
+    joined = keyed.join(covered.select(F.col("key").alias("hit"), "places"), F.col("key").eqNullSafe(F.col("hit")),
                         "left")
-    lines = F.split(F.col("doc")[text], "\n", -1)
-    split = joined.select("doc", "covered", F.when(F.col("covered").isNotNull(), lines).alias("lines"),
-                          F.coalesce(F.size(lines), F.lit(0)).alias("total"))
-    all_lines = F.sequence(F.lit(0), F.size("lines") - 1)
-    kept = F.transform(F.array_except(all_lines, "covered"), lambda i: F.get("lines", i))
-    removed = F.coalesce(F.array_intersect(all_lines, "covered"), F.array().cast("array<int>"))
-    new_text = F.when(F.col("covered").isNull(), F.col("doc")[text]).otherwise(F.array_join(kept, "\n"))
+    old = F.col("doc")[text]
+    in_lines = F.flatten(F.transform(F.filter("places", lambda p: p % 2 == 0), lambda p: F.sequence(
+        (p / 2).cast("int"), (p / 2).cast("int") + WINDOW - 1)))
+    in_words = F.transform(F.filter("places", lambda p: p % 2 == 1), lambda p: ((p - 1) / 2).cast("int"))
+    # One entry for each line: what is left of it (null if nothing), and whether that is less than before.
+    after_words = once(F.split(old, "\n", -1), lambda before: F.transform(
+        F.split(without_words(old, in_words), "\n", -1), lambda now, i: once(F.get(before, i), lambda was: F.struct(
+            F.when((now != was) & ~now.rlike(r"\S"), None).when(now != was, F.rtrim(now)).otherwise(now).alias("left"),
+            (now != was).alias("less")))))
+    lines = once(after_words, lambda found: changed(found, in_lines, lambda line: F.struct(
+        F.lit(None).cast("string").alias("left"), F.lit(True).alias("less"))))
+    split = joined.select("doc", F.when(F.col("places").isNotNull(), lines).alias("lines"),
+                          F.coalesce(F.size(F.split(old, "\n", -1)), F.lit(0)).alias("total"))
+    removed = F.coalesce(F.filter(F.transform("lines", lambda line, i: F.when(line["left"].isNull(), i)),
+                                  lambda i: i.isNotNull()), F.array().cast("array<int>"))
+    shortened = F.coalesce(F.size(F.filter("lines", lambda line: line["less"] & line["left"].isNotNull())), F.lit(0))
+    new_text = F.when(F.col("lines").isNull(), old).otherwise(F.array_join(F.col("lines")["left"], "\n"))
     return split.select(
         *[(new_text if c == text else F.col("doc")[c]).alias(c) for c in names],
-        F.size(removed).alias("lines_removed"), F.col("total").alias("lines_total"), removed.alias("removed_lines"))
+        F.size(removed).alias("lines_removed"), F.col("total").alias("lines_total"), removed.alias("removed_lines"),
+        shortened.alias("lines_shortened"))
