@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,17 @@ def test_licences_are_found_in_any_spelling(spark):
     assert got == {(0, "MIT", "text", None), (1, "MIT", "line", 1)}
 
 
+def test_long_licences_are_found_as_whole_documents(spark):
+    whole = {f.name.removesuffix(".txt").partition("_")[0]: f.read_text() for f in Path(licences.__file__).with_name("full_licences").iterdir()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} == set(whole)
+    names = [*sorted(whole), "Apache-2.0", "GPL-2.0", "LGPL-2.1"]
+    texts = [whole[k].upper() for k in sorted(whole)] + [
+        whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some One"),
+        whole["GPL-2.0"].split("END OF TERMS")[0], "Licensed under the LGPL-2.1"]
+    got = {(r["doc_id"], r["licence"]) for r in licences.scan_licences(docs(spark, texts)).where("scope = 'text'").collect()}
+    assert got == set(enumerate(names))
+
+
 def made_up_text(draw, insult=False, junk=False):
     words = ["".join(draw.choices(["ka", "lo", "mi", "ren", "the", "of"], k=draw.randint(1, 3))) for _ in range(draw.randint(15, 60))]
     if insult:

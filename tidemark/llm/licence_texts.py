@@ -1,9 +1,13 @@
 """Known licence texts, and the short notices that name a licence.
 
-Full texts leave out the copyright line, which differs from owner to owner.
-Notices are built from the openings and the names below.
+Full texts leave out the copyright line, which differs from owner to owner.  Long
+ones are files in ``full_licences``, named after the licence and, behind an
+underscore, the edition.  Notices are built from the openings and the names below.
 """
 
+import re
+from importlib.resources import files
+
 AS_IS_MIT = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -126,6 +130,29 @@ KIND, either express or implied. See the License for the specific language gover
 permissions and limitations under the License.
 """
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+ADDRESS = r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301,?\s+USA"
+FORMER_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"
+
+
+def circulating_forms(text: str) -> list[str]:
+    """A long licence as it is passed on: with or without the advice after its terms, whose
+    copyright line may be filled in, and with the present or the former address of its publisher."""
+    terms = text.partition(END_OF_TERMS)[0]
+    filled_in = re.sub(r"(?m)^\s*Copyright \[yyyy\].*$", "", text)
+    forms = [text, filled_in, terms, terms + END_OF_TERMS]
+    return list(dict.fromkeys(forms + [re.sub(ADDRESS, FORMER_ADDRESS, form) for form in forms]))
+
+
+def long_texts() -> dict[str, list[str]]:
+    """All forms of the licences in ``full_licences``."""
+    found: dict[str, list[str]] = {}
+    for file in files(__package__).joinpath("full_licences").iterdir():
+        licence = file.name.removesuffix(".txt").partition("_")[0]
+        found.setdefault(licence, []).extend(circulating_forms(file.read_text("utf-8")))
+    return found
+
+
 FULL_TEXTS = {
     "MIT": [MIT, "MIT License\n" + MIT, "The MIT License (MIT)\n" + MIT, "The MIT License\n" + MIT],
     "ISC": [ISC, "ISC License\n" + ISC],
@@ -134,7 +161,8 @@ FULL_TEXTS = {
     "BSD-3-Clause": [BSD_HEAD + BSD_NAMES + BSD_TAIL, "BSD 3-Clause License\n" + BSD_HEAD + BSD_NAMES + BSD_TAIL],
     "Unlicense": [UNLICENSE],
     "Zlib": [ZLIB, "zlib License\n" + ZLIB],
-    "Apache-2.0": [APACHE_NOTICE],
+    **(LONG_TEXTS := long_texts()),
+    "Apache-2.0": [APACHE_NOTICE, *LONG_TEXTS["Apache-2.0"]],
 }
 
 # Names by which notices call each licence.
@@ -143,6 +171,7 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPL-2.0", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPL-3.0", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPL-2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
