@@ -160,7 +160,8 @@ def similar_texts(docs: DataFrame, size: int = 5, similarity: int = 80, text: st
     ``group`` (a number of the component, null without words) and ``row_key``.  Texts without
     words, null ones included, link with nothing and keep their own id.  Repeated rows have
     equal sets and so share a component; a null id never names a component that has others.
-    Elements are compared by 64-bit hashes.
+    Elements are compared by 64-bit hashes.  Links inside a component are not counted: once two
+    texts are known to share one, they are not compared, as only the components are asked for.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "ngram-join")
