@@ -13,9 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import ann, byte_bpe, html_text, licences, line_dedup, ngram_join, packing, quality, topk, toxicity
+from tidemark.llm import ann, byte_bpe, html_text, licences, line_dedup, ngram_join, packing, quality, token_counts, topk, toxicity
 from tidemark.llm.labelled import held_out, labelled_sample
 
+LATIN_WORD = "[A-Za-zÀ-ÿ]+"
+TOKEN_LIMIT = 512
 TOXICITY_SAMPLE, QUALITY_SAMPLE = 10_000, 20_000  # labelled texts that a classifier is fitted on, at most
 
 
@@ -93,3 +95,9 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents after later copies of repeated passages have been taken out."""
     return line_dedup.remove_repeated_passages(table(spark, base_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length of every document in bytes and tokens, and whether it exceeds the limit of a short context."""
+    found = token_counts.count_tokens(table(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
