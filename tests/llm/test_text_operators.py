@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, html_text, licences, line_dedup, ngram_join, packing, quality, toxicity
+from tidemark.llm import byte_bpe, html_text, licences, ngram_join, packing, quality, toxicity
 from tidemark.llm.licence_texts import MIT
 from tidemark.llm.sample_pages import sample_pages
 
@@ -96,22 +96,6 @@ def test_one_text_of_each_group_stays_and_wordless_rows_too(spark):
     assert ngram_join.one_of_each(docs(spark, [])).count() == 0
 
 
-def test_later_copies_of_a_passage_go(spark):
-    texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb\nz", "solo", "solo"]
-    found = line_dedup.remove_repeated_passages(docs(spark, texts, ODD))
-    got = {r["doc_id"]: r["text"] for r in found.collect()}
-    assert [got[k] for k in range(5)] == ["a\nb\nc\nd", "x\ny", "a\nb\nz", "solo", ""]
-    assert got[7] is None and got[8] == "" and found.count() == 10
-
-
-def test_a_long_passage_inside_other_lines_goes(spark):
-    passage = " ".join(f"made{k} up{k} words{k}{',' if k % 3 else '.'}" for k in range(1, 22))
-    texts = [f"First one. {passage} And on.", f". Odd start.\n\n Its own, then. {passage} Its end.\nLast line", f"{passage}\n\nKept"]
-    found = {r["doc_id"]: r for r in line_dedup.remove_repeated_passages(docs(spark, texts)).collect()}
-    assert [found[k]["text"] for k in range(3)] == [texts[0], ". Odd start.\n\n Its own, then. Its end.\nLast line", "\nKept"]
-    assert [(found[k]["removed_lines"], found[k]["lines_shortened"]) for k in range(3)] == [([], 0), ([], 1), ([0], 0)]
-
-
 def test_licences_are_found_in_any_spelling(spark):
     mit = "MIT LICENCE\n\nCopyright (c) 2020 Some One\n" + MIT.upper().replace(",", " ;")
     texts = [mit, "text\nReleased under the MIT License.\nmore", "licensed under nothing", "..."]

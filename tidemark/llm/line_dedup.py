@@ -1,11 +1,14 @@
-"""Remove passages that repeat, by overlapping windows of lines and of words.
-
-Every three consecutive lines form a window, which finds passages of short lines.  A
-window of words begins at every clause, spans at least ``LEAST`` characters and goes on to the
-end of its last clause, which finds passages inside lines that differ elsewhere.  A
-window that occurs more than once in the whole corpus keeps its first occurrence, in
-the order of document id and position.  Later ones are covered, and a document loses
-the union of its covered lines and words.  Built-in functions only.
+"""Remove passages that repeat, by overlapping windows of three lines.
+
+Lines longer than ``LONG`` characters are cut behind their clauses first, so that a passage inside a
+line is found like one of many lines.  Each part is hashed once, and every three parts in a row
+form a window.  A window that occurs more than once in the whole corpus keeps its first
+occurrence, in the order of documents and positions.  Later ones are covered, and a
+document loses the union of its covered parts.  Built-in functions only.
+
+Only numbers are shuffled to find repeats: two hashes of the window, the document's number and the
+position.  Repeated windows are stored before they are joined to all windows, which lets Spark
+split the rows of a very frequent one over many tasks.
 """
 
 from __future__ import annotations
@@ -14,17 +17,16 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-WINDOW = 3
-LEAST, MORE = 120, 60  # characters of a window of words, and how many more it may take to end with a clause
-MARKS = ".!?;:,"
-CLAUSE_END = rf"(?:[{MARKS}]\s|\n)"
-PASSAGE = rf"(?s){CLAUSE_END}(?=(\S.{{{LEAST - 1}}}[^{MARKS}\n]{{0,{MORE}}}+\S*+))"
+from tidemark.session import work_dir
 
-
-def digest(value: Column) -> Column:
-    """128 bits in two hashes, so that chance collisions stay out of reach at any corpus size."""
-    return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit("second"), value).alias("b"))
+LONG = 160  # characters of a line that is not cut
+LEAST = 48  # characters of a window, unless it spans three lines
+MARKS = ".!?;:,"
+# A short line, or a clause of a long one; with the white space and blank lines that follow.
+PART = (rf"(?:\A\s++)?+(?:(?<![^\n])[^\n]{{1,{LONG}}}(?=\n|\z)|[^{MARKS}\n]++(?:[{MARKS}]++(?!\s)[^{MARKS}\n]*+)*+[{MARKS}]*+|[{MARKS}]++)"
+        r"(?:(?:[^\S\n]*+\n)++|[^\S\n]*+)")
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,88 +34,68 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def passages(text: Column) -> Column:
-    """The window of words at each clause of a text, but for the last clauses, where too little follows."""
-    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(PASSAGE), F.lit(1))
+def parts(text: Column) -> Column:
+    """A text as an array of lines and clauses, which together are the text (``[text]`` for white space alone)."""
+    return F.regexp_extract_all(text, F.lit(PART), F.lit(0))
+
+
+def windows(text: Column) -> Column:
+    """An array of (a, b, at) for a text: two hashes of each window, and the number of its first part.
+
+    A text of one or two parts is a single window.
+    """
+    hashed = F.transform(parts(text), lambda part: F.struct(
+        F.xxhash64(F.rtrim(part, F.lit(" \t\r\n"))).alias("h"), F.length(part).alias("n"), F.endswith(part, F.lit("\n")).alias("ends")))
 
+    def three(found: Column) -> Column:
+        def one(at: Column) -> Column:
+            x, y, z = (F.get(found, at + k) for k in range(3))
+            counts = (x["n"] + y["n"] + z["n"] >= LEAST) | (x["ends"] & y["ends"]) | (F.size(found) < 3)
+            return F.when(counts, F.struct(F.xxhash64(x["h"], y["h"], z["h"]).alias("a"), F.hash(x["h"], y["h"], z["h"]).alias("b"),
+                                           at.alias("at")))
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(found) - 3, F.lit(0))), one)
 
-def changed(items: Column, places: Column, change: Callable[[Column], Column]) -> Column:
-    """The items, those at these places changed; the effort doesn't grow with the number of places for each item."""
-    numbers = F.sequence(F.lit(0), F.size(items) - 1)
+    return F.filter(once(hashed, three), lambda window: window.isNotNull())
 
-    def merged(found: Column) -> Column:
-        same = F.transform(F.array_except(numbers, found), lambda i: F.struct(i.alias("i"), F.get(items, i).alias("item")))
-        other = F.transform(F.array_intersect(numbers, found),
-                            lambda i: F.struct(i.alias("i"), change(F.get(items, i)).alias("item")))
-        return F.array_sort(F.concat(same, other))["item"]
 
-    return once(places, merged)
+def number(docs: DataFrame, id_column: str, text: str) -> Column:
+    """A number for the order of documents: a whole-number id itself, else a hash of the id, or of the text if there is none."""
+    whole = isinstance(docs.schema[id_column].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    own = F.col(id_column).cast("bigint") if whole else F.when(F.col(id_column).isNotNull(), F.xxhash64(id_column))
+    return F.coalesce(own, F.xxhash64(text))
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Return ``docs`` with repeated passages taken out of the text column.
 
-    All columns and rows stay, and four are added: ``lines_removed``, ``lines_total``,
-    ``removed_lines`` (their 0-based numbers, ascending) and ``lines_shortened`` (how many
-    lines lost only a part).  A text of one or two lines is a single window of lines, besides its
-    windows of words.  Lines that hold only white space count as lines.  A null text stays
-    null and an empty one stays empty.  Rows that agree in id and text are one document and
-    are treated alike; among rows without an id, or with equal ids, the text's hash settles
-    the order.
+    All columns and rows stay, and ``parts_removed`` is added (in place of a column of that name): how
+    many lines, or clauses of long lines, a text has lost.  Blank lines don't count towards a window and go
+    with the line before them.  A null text stays null and an empty one stays empty.  Rows that agree
+    in id and text are one document and are treated alike; so are, for the order of
+    occurrences, rows that share an id only.  Texts of any length are read whole, and an empty table stays empty.
     """
-    names = docs.columns
-    key = F.struct(F.col(id_column).alias("id"), digest(F.col(text)).alias("own"))
-    # Windows of lines have even places and those of words odd ones, so one order holds for each kind.
-    by_line = once(F.split(F.col("text"), "\n", -1), lambda lines: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(lines) - WINDOW, F.lit(0))),
-        lambda i: F.struct((i * 2).alias("pos"), digest(F.array_join(F.slice(lines, i + 1, WINDOW), "\n")).alias("window"))))
-    by_word = F.transform(passages(F.col("text")), lambda passage, k: F.struct(
-        (k * 2 + 1).alias("pos"), digest(F.concat(F.lit("words "), passage)).alias("window")))
-    found = (docs.where(F.length(text) > 0).select(key.alias("key"), F.col(text).alias("text"))
-             .select("key", F.inline(F.concat(by_line, by_word))))
-    place = F.xxhash64("key", "pos")
-    first = (found.groupBy("window")
-             .agg(F.min(F.struct("key", "pos")).alias("first"), F.min(place).alias("x"), F.max(place).alias("y"))
-             .where("x != y").select("window", "first"))
-    covered = (found.join(first, "window").where(F.struct("key", "pos") != F.col("first"))
-               .groupBy("key").agg(F.collect_set("pos").alias("places")))
-    return rebuild(docs.select(F.struct(*names).alias("doc"), key.alias("key")), covered, names, text)
-
-
-def without_words(text: Column, numbers: Column) -> Column:
-    """The text without the words of the passages with these numbers; its line breaks all stay."""
-    def cut(words: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).rlike(r"^\S") & (
-            (i == 0) | F.coalesce(F.get(words, i - 1), F.lit("")).rlike(rf"{CLAUSE_END}\z")))
-        spans = once(starts, lambda at: once(passages(text), lambda found: F.transform(
-            numbers, lambda k: F.sequence(F.get(at, k), F.get(at, k) + F.regexp_count(F.get(found, k), F.lit(r"\S+")) - 1))))
-        return F.array_join(changed(words, F.flatten(spans), lambda word: F.regexp_replace(word, r"[^\n]+", "")), "")
-
-    return F.when(F.size(numbers) == 0, text).otherwise(once(F.split(text, r"(?<=\s)(?=\S)", -1), cut))
-
-
-def rebuild(keyed: DataFrame, covered: DataFrame, names: list[str], text: str) -> DataFrame:
-    """Join the covered places to the documents and write what is left anew."""
-    joined = keyed.join(covered.select(F.col("key").alias("hit"), "places"), F.col("key").eqNullSafe(F.col("hit")),
-                        "left")
-    old = F.col("doc")[text]
-    in_lines = F.flatten(F.transform(F.filter("places", lambda p: p % 2 == 0), lambda p: F.sequence(
-        (p / 2).cast("int"), (p / 2).cast("int") + WINDOW - 1)))
-    in_words = F.transform(F.filter("places", lambda p: p % 2 == 1), lambda p: ((p - 1) / 2).cast("int"))
-    # One entry for each line: what is left of it (null if nothing), and whether that is less than before.
-    after_words = once(F.split(old, "\n", -1), lambda before: F.transform(
-        F.split(without_words(old, in_words), "\n", -1), lambda now, i: once(F.get(before, i), lambda was: F.struct(
-            F.when((now != was) & ~now.rlike(r"\S"), None).when(now != was, F.rtrim(now)).otherwise(now).alias("left"),
-            (now != was).alias("less")))))
-    lines = once(after_words, lambda found: changed(found, in_lines, lambda line: F.struct(
-        F.lit(None).cast("string").alias("left"), F.lit(True).alias("less"))))
-    split = joined.select("doc", F.when(F.col("places").isNotNull(), lines).alias("lines"),
-                          F.coalesce(F.size(F.split(old, "\n", -1)), F.lit(0)).alias("total"))
-    removed = F.coalesce(F.filter(F.transform("lines", lambda line, i: F.when(line["left"].isNull(), i)),
-                                  lambda i: i.isNotNull()), F.array().cast("array<int>"))
-    shortened = F.coalesce(F.size(F.filter("lines", lambda line: line["less"] & line["left"].isNotNull())), F.lit(0))
-    new_text = F.when(F.col("lines").isNull(), old).otherwise(F.array_join(F.col("lines")["left"], "\n"))
-    return split.select(
-        *[(new_text if c == text else F.col("doc")[c]).alias(c) for c in names],
-        F.size(removed).alias("lines_removed"), F.col("total").alias("lines_total"), removed.alias("removed_lines"),
-        shortened.alias("lines_shortened"))
+    added, spark = "parts_removed", docs.sparkSession
+    names = [c for c in docs.columns if c != added]
+    key = [number(docs, id_column, text).alias("doc"), F.hash(text).alias("own")]
+    found = docs.where(F.length(text) > 0).select(*key, F.inline(windows(F.col(text))))
+    place = F.col("doc").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("at")
+    folder = work_dir(spark, "passages")
+    (found.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+     .select("a", "b", "first").write.parquet(f"{folder}/repeated"))
+    covered = (found.join(spark.read.parquet(f"{folder}/repeated"), ["a", "b"]).where(place != F.col("first"))
+               .groupBy("doc", "own").agg(F.collect_set("at").alias("places")))
+    keyed = docs.select(*names, *[c.alias(f"_{n}") for c, n in zip(key, ("doc", "own"))])
+    hit = covered.select(F.col("doc").alias("_doc"), F.col("own").alias("_own"), F.col("places").alias("_places"))
+    joined = keyed.join(hit, ["_doc", "_own"], "left")
+
+    def without(pieces: Column) -> Column:
+        gone = F.flatten(F.transform("_places", lambda at: F.sequence(at, at + 2)))
+        left = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), gone)
+        return F.struct(F.array_join(F.transform(left, lambda at: F.get(pieces, at)), "").alias("text"),
+                        (F.size(pieces) - F.size(left)).alias("removed"))
+
+    # The generator keeps Spark from computing what is left of a text once for each of its two uses.
+    left = F.when(F.col("_places").isNotNull(), once(parts(F.col(text)), without)).otherwise(
+        F.struct(F.col(text).alias("text"), F.lit(0).alias("removed")))
+    done = joined.select(*names, F.inline(F.array(left)).alias("_text", "_removed"))
+    return done.select(*[F.col("_text").alias(c) if c == text else F.col(c) for c in names], F.col("_removed").alias(added))
