@@ -5,6 +5,10 @@ walks the tree best bin first: a priority queue holds the branches seen so far,
 the closest one is opened next, wherever it lies.  How many leaves a query visits is
 calibrated on the data itself.  A few queries are answered by brute force over all
 rows, and visits are widened until the leaves hold the wanted share of those answers.
+
+The tree has a fixed number of levels, so a query visits a bounded number of leaves however
+large the table is.  What grows is the leaves, and with them the comparisons: queries times rows,
+less what the tree leaves out.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.vector_blocks import distinct_vectors, matrix, query_nodes, ranked_answers, search_blocks
 from tidemark.session import work_dir
 
-BRANCHES, LEAF_ROWS, SAMPLE, TRIALS = 8, 256, 40_000, 200
+BRANCHES, LEVELS, LEAF_ROWS, SAMPLE, TRIALS = 6, 2, 256, 40_000, 200
 
 
 @dataclass
@@ -67,12 +71,12 @@ def closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def fit_tree(sample: np.ndarray, leaf_rows: float, seed: int = 5) -> Tree:
-    """Split by k-means until a part holds at most ``leaf_rows`` of the sample."""
+    """Split by k-means, at most LEVELS times over, until a part holds at most ``leaf_rows`` of the sample."""
     rng, count = np.random.default_rng(seed), 0
 
-    def build(rows: np.ndarray) -> Node | int:
+    def build(rows: np.ndarray, level: int = 0) -> Node | int:
         nonlocal count
-        if len(rows) > max(leaf_rows, 1):
+        if level < LEVELS and len(rows) > max(leaf_rows, 1):
             own = sample[rows]
             centres = own[rng.choice(len(rows), min(BRANCHES, len(rows)), replace=False)]
             for _ in range(10):
@@ -82,7 +86,7 @@ def fit_tree(sample: np.ndarray, leaf_rows: float, seed: int = 5) -> Tree:
             parts = [rows[nearest == k] for k in range(len(centres))]
             if sum(len(p) > 0 for p in parts) > 1:
                 filled = [k for k, p in enumerate(parts) if len(p)]
-                return Node(centres[filled], [build(parts[k]) for k in filled])
+                return Node(centres[filled], [build(parts[k], level + 1) for k in filled])
         count += 1
         return count - 1
 
