@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out later copies of repeated passages; documents that held nothing else go."""
     found = line_dedup.remove_repeated_passages(docs)
-    return (found.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    return (found.where((F.col("parts_removed") == 0) | F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
