@@ -12,29 +12,37 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.schemas import CARD_PARSE_SCHEMA
 
+END = "end"  # the text that marks the object put behind each body
 
-def parse_card(body: Column | str, schema=CARD_PARSE_SCHEMA) -> Column:
-    """Parse a card body; malformed text lands in ``_corrupt_record``."""
-    return F.from_json(body, schema, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                      "mode": "PERMISSIVE"})
 
+def parse_objects(body: Column, members: T.StructType) -> Column:
+    """The objects of ``[body, end mark]``, as an array of structs; null if that isn't valid JSON.
 
-def body_is_object(body: Column) -> Column:
-    """True when the body is one complete JSON object, white space around it aside.
-
-    The body is read as the only element of an array, and no member is decoded.  Text after
-    the object, a second object or a cut-off one then spoil the array.
+    A body that is one JSON object gives exactly two structs, the second of which is the mark.  A body that
+    closes the array itself, holds several objects or is cut off never does.  One parse thus tells
+    both the members and whether the body is whole.
     """
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<_probe: string>>")
-    return F.coalesce((F.size(elements) == 1) & F.get(elements, F.lit(0)).isNotNull(), F.lit(False))
+    fields = [f for f in members.fields if f.name != "_corrupt_record"] + [T.StructField("_probe", T.StringType())]
+    return F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"_probe":"{END}"}}]')), T.ArrayType(T.StructType(fields)))
+
+
+def is_one_object(objects: Column) -> Column:
+    """Whether ``parse_objects`` found one JSON object and nothing else, white space aside."""
+    kinds = F.transform(objects, lambda o: F.when(o.isNull(), "none").otherwise(F.coalesce(o["_probe"], F.lit("object"))))
+    return F.coalesce(kinds == F.array(F.lit("object"), F.lit(END)), F.lit(False))
 
 
-def is_object(parsed: Column, body: Column) -> Column:
-    """True when the body is one complete JSON object that ``parsed`` could read."""
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull() & body_is_object(body)
+def one_object(objects: Column) -> Column:
+    """The struct of a body that is one JSON object, null for any other body."""
+    return F.when(is_one_object(objects), F.get(objects, F.lit(0)))
+
+
+def body_is_object(body: Column) -> Column:
+    """True when the body is one complete JSON object, white space around it aside; no member is decoded."""
+    return is_one_object(parse_objects(body, T.StructType()))
 
 
 def vtype(v: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import json_members as J
 from tidemark.functions.prices import parse_price_variant
 from tidemark.operators.snapshot import counted_objects, good_snapshot_objects
-from tidemark.schemas import CARD_FIELDS
+from tidemark.schemas import CARD_FIELDS, CARD_PARSE_SCHEMA
 
 PRICE_KINDS = ("usd", "usd_foil", "eur", "tix")
 
@@ -24,7 +24,7 @@ def judged_prices(objects: DataFrame, landed: DataFrame) -> DataFrame:
     """
     card, prices = F.col("card"), F.col("card")["prices"]
     parsed = good_snapshot_objects(counted_objects(objects, landed)).select(
-        "snapshot_id", "file_id", "pos", J.parse_card(F.col("body")).alias("card"))
+        "snapshot_id", "file_id", "pos", F.get(J.parse_objects(F.col("body"), CARD_PARSE_SCHEMA), F.lit(0)).alias("card"))
     members = F.array(*[F.struct(F.lit(k).alias("kind"), F.when(
         J.is_object_variant(prices), F.variant_get(prices, f"$.{k}", "variant")).alias("value")) for k in PRICE_KINDS])
     given = F.filter(members, lambda m: m["value"].isNotNull() & ~F.is_variant_null(m["value"]))

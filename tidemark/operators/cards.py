@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json_members as J
 from tidemark.functions.prices import NUMBER, is_finite, is_number_type
-from tidemark.schemas import CARD_FIELDS, CATALOGUE_FIELDS
+from tidemark.schemas import CARD_FIELDS, CARD_PARSE_SCHEMA, CATALOGUE_FIELDS
 
 _P = "_card"
 
-# A number in the usd member of a body's prices, as it is written there.
+# Numbers in the usd member of any prices in a body, as they are written there.
 USD_LITERAL = r'"prices"\s*:\s*\{[^{}]*"usd"\s*:\s*(-?\d[\d.eE+-]*)'
 
 
@@ -50,9 +50,10 @@ def decode_cards(objects: DataFrame, extra_fields: bool = False) -> DataFrame:
     fields = tuple(dict.fromkeys((CATALOGUE_FIELDS + ("id",)) if extra_fields else CARD_FIELDS))
     members = tuple(dict.fromkeys(fields + CARD_FIELDS))
     # 1. parse once
-    df = objects.select(*keep, J.parse_card(F.col("body")).alias(_P))
+    df = objects.select(*keep, J.parse_objects(F.col("body"), CARD_PARSE_SCHEMA).alias("_objects"))
+    df = df.select(*keep, J.one_object(F.col("_objects")).alias(_P))
     # 2. object test and raw members
-    df = df.select(*keep, J.is_object(F.col(_P), F.col("body")).alias("is_object"),
+    df = df.select(*keep, F.col(_P).isNotNull().alias("is_object"),
                    *[_m(f).alias(f"_v_{f}") for f in members], _m("prices").alias("_prices"))
     # 3. member texts, absence flags, the type of prices
     obj = F.col("is_object")
@@ -79,7 +80,10 @@ def decode_cards(objects: DataFrame, extra_fields: bool = False) -> DataFrame:
     carried += ["priced"]
     t = F.col("_utype")
     as_string = F.variant_get(u, "$", "string")
-    literal = F.nullif(F.regexp_extract("body", USD_LITERAL, 1), F.lit(""))  # 2.50 stays 2.50
+    # 2.50 stays 2.50; other prices, such as those of a card's faces, have other values
+    number = F.try_variant_get(u, "$", "double")
+    literal = F.get(F.filter(F.regexp_extract_all("body", F.lit(USD_LITERAL), F.lit(1)),
+                             lambda text: text.try_cast("double") == number), F.lit(0))
     df = df.select(*carried, "_utype",
                    F.when(~F.col("priced"), F.lit(None).cast("string"))
                    .when(t == F.lit("STRING"), as_string)

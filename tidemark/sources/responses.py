@@ -17,7 +17,6 @@ from tidemark.functions import json_members as J
 RESPONSE_PARSE_SCHEMA = T.StructType([
     T.StructField("data", T.VariantType()),
     T.StructField("total_cards", T.VariantType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 BULK_DATA = "bulk-data"
@@ -50,12 +49,10 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add body_json (one JSON object), has_data (its data is an array) and the parsed members."""
-    parsed = F.from_json(F.col("body"), RESPONSE_PARSE_SCHEMA,
-                         {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    df = responses.withColumn("_resp", parsed)
-    body_json = J.is_object(F.col("_resp"), F.coalesce(F.col("body"), F.lit("")))
+    parsed = J.parse_objects(F.coalesce("body", F.lit("")), RESPONSE_PARSE_SCHEMA)
+    df = responses.select("*", parsed.alias("_objects")).select(*responses.columns, J.one_object(F.col("_objects")).alias("_resp"))
     data = F.col("_resp")["data"]
-    return (df.withColumn("body_json", F.coalesce(body_json, F.lit(False)))
+    return (df.withColumn("body_json", F.col("_resp").isNotNull())
               .withColumn("has_data", F.col("body_json") & F.coalesce(J.vtype(data).startswith("ARRAY"), F.lit(False)))
               .withColumn("data", F.when(F.col("has_data"), F.variant_get(data, "$", "array<variant>")))
               .withColumn("total_cards_member", F.col("_resp")["total_cards"])
