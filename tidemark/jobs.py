@@ -403,6 +403,24 @@ def batch_search(spark, base):
     return Q.batch_search(T.search_requests(spark, base), _catalogue(spark, base))
 
 
+def ranked_card_search(spark, base):
+    """The most relevant cards for every logged search, by the full card text."""
+    from tidemark.operators.text_search import ranked_search
+    return ranked_search(T.search_requests(spark, base), _catalogue(spark, base))
+
+
+def price_when_asked(spark, base):
+    """What the cards found by each logged search cost when it was asked."""
+    from tidemark.operators.asked_prices import price_when_asked as look_up
+    return look_up(batch_search(spark, base), T.search_requests(spark, base), _merged(spark, base))
+
+
+def schema_drift(spark, base):
+    """Where the structure of the card data changed between consecutive snapshots."""
+    from tidemark.operators.schema_drift import schema_drift as compare
+    return compare(*_in(spark, base), S.work_dir(spark, "schema-drift"))
+
+
 def name_word_index(spark, base):
     return Q.name_word_index(_catalogue(spark, base))
 
