@@ -154,3 +154,17 @@ def test_main_text_without_the_parts_around_it():
       <div class="ad">Buy now</div></article><section id="comments"><p>Nice post!</p></section><footer>&copy; us</footer>"""
     assert html_text.main_texts([page, None, "", "plain words"], trees) == [
         "Title & more First boldly put, with words. Second one.", "", "", "plain words"]
+
+
+def test_paragraphs_go_on_after_embedded_elements(spark):
+    embedded = {"svg": ('<svg class="icon"><title>t</title><path d=""/></svg>', ""), "picture": ("<picture><source srcset=a><img src=a></picture>", ""),
+                "button": ("<button>copy</button>", ""), "ruby": ("<ruby>ka<rt>lo</rt></ruby>", "kalo"), "math": ("<math><mi>x</mi><mo>=</mo></math>", "x="),
+                "custom": ("<x-term>term</x-term>", "term")}
+    page = "<body><nav><a href=x>Home</a></nav><article><h1>A title</h1><p>The energy is {} as everyone knows, so it stays.</p><p>More words follow here.</p></article>"
+    rows = [(k, "u", page.format(html), "x", 1) for k, (html, _) in embedded.items()] + [("none", None, None, None, None), ("blank", "u", "", "x", 1)]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string, text string, n_chars int")
+    trees = html_text.train()
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages.drop("text"), trees).collect()}
+    want = {k: " ".join(f"A title The energy is {text} as everyone knows, so it stays. More words follow here.".split()) for k, (_, text) in embedded.items()}
+    assert got == want | {"none": "", "blank": ""}
+    assert html_text.extract_main_text(pages.drop("text").limit(0), trees).count() == 0

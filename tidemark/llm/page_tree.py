@@ -12,12 +12,15 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "head", "title",
-          "textarea", "select", "button", "audio", "video"}
+HIDDEN = {"script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "head", "title",
+          "textarea", "select", "button", "audio", "video", "annotation", "annotation-xml"}
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+# Start tags that end an open paragraph.  All others, such as pictures, formulas and custom elements, are part of it.
+BLOCKS = set("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
 # A start tag of these ends an open element of the set beside it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
@@ -79,15 +82,19 @@ def parse(html: str) -> list[Block]:
                     for k in range(len(stack) - 1, 0, -1):
                         if blocks[stack[k]].tag == tag:
                             del stack[k:]
-                            links = 0
+                            links = 0 if tag in BLOCKS else links
                             break
+                        if blocks[stack[k]].tag == "p" and tag not in BLOCKS:
+                            break  # it began inside the paragraph, as part of it
             elif tag == "br" or tag == "hr":
                 blocks[stack[-1]].parts.append(" ")
             elif tag == "a":
                 links = 1
+            elif tag not in BLOCKS and tag not in HIDDEN and any(blocks[k].tag == "p" for k in stack):
+                pass
             elif tag not in VOID and tag not in INLINE and not (found[3].endswith("/") and tag in ("svg", "script")):
                 ends = ENDS.get(tag)
-                for k in range(len(stack) - 1, 0, -1):
+                for k in range(len(stack) - 1, 0, -1) if tag in BLOCKS or ends else ():
                     open_tag = blocks[stack[k]].tag
                     if open_tag == "p" or (ends and open_tag in ends):
                         del stack[k:]
@@ -100,7 +107,7 @@ def parse(html: str) -> list[Block]:
                 blocks.append(Block(tag, parent, len(stack) - 1, counts[parent], names))
                 counts[parent] += 1
                 counts.append(0)
-                links = 0
+                links = 0 if tag in BLOCKS else links
                 if tag in RAW:
                     lowered = html.lower() if lowered is None else lowered
                     end = lowered.find("</" + tag, at)
@@ -165,6 +172,8 @@ def text_of(blocks: list[Block], kept: list[bool]) -> str:
         while k < len(parts):
             part = parts[k]
             k += 1
+            if isinstance(part, int) and blocks[part].tag in HIDDEN:
+                continue  # an icon or script doesn't part the words around it
             if isinstance(part, int):
                 out.append(" ")
                 stack.append((i, k))
