@@ -60,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         # the context keeps checkpoints in a uuid folder below the one it was given
         root = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not root:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tidemark-")
     if sc.getCheckpointDir() is None:
