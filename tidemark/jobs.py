@@ -300,6 +300,30 @@ def price_glitches(spark, base):
     return judged.where("glitch").drop("glitch")
 
 
+def price_level_shifts(spark, base):
+    """Lasting price levels of each card, without its price glitches."""
+    from tidemark.operators.price_levels import price_level_shifts as cut
+    return cut(A.judged_closes(_closes(spark, base)).where("NOT glitch"))
+
+
+def price_sketches(spark, base, first: str = "2025-06-16", last: str = "2025-07-15"):
+    """Store a small summary of every day and set, and answer a range of days from these alone."""
+    from tidemark.plans.price_summaries import store_summaries, summarize_range
+    path = S.work_dir(spark, "price-summaries")
+    store_summaries(_obs(spark, base), path)
+    return summarize_range(spark, path, first, last)
+
+
+def learned_forecast(spark, base, cutoff: str = "2025-07-23"):
+    """Train and store the price predictor, then forecast each card for the week after ``cutoff``."""
+    from tidemark.plans.forecast_model import forecast_week, train_forecast
+    root = S.work_dir(spark, "forecast-model")
+    _closes(spark, base).write.parquet(f"{root}/closes")
+    closes = spark.read.parquet(f"{root}/closes")
+    trained = train_forecast(closes, cutoff, f"{root}/model", f"{root}/examples") is not None
+    return forecast_week(closes, cutoff, f"{root}/model" if trained else None)
+
+
 def set_value_index(spark, base):
     obs = _obs(spark, base)
     return P.set_value_index(H.daily_close_price(obs).select("id", "date", "usd"), H.latest_price(obs))

@@ -1,6 +1,6 @@
-"""Bring a stored history up to date after files landed late.
+"""Mend a stored history: take in files that landed late, and rejoin cards that changed their id.
 
-Only snapshots with late files are decoded again, and only partitions whose rows
+Of late files, only their snapshots are decoded again, and only partitions whose rows
 differ are rewritten.
 """
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.stamps import landed_late
+from tidemark.operators.catalogue import snapshot_members
+from tidemark.operators.reissues import reissued_cards, rejoin_histories
 from tidemark.operators.snapshot import price_snapshot
 from tidemark.plans.history_store import clear_partitions, read_history, write_partitions
 from tidemark.schemas import SNAPSHOT_ROW
@@ -53,3 +55,12 @@ def repair_late_snapshots(spark: SparkSession, objects: DataFrame, landed: DataF
     write_partitions(fresh.where(F.col("snapshot_id").isin([s for s, n in changed.items() if n])), history)
     clear_partitions(spark, history, [s for s, n in changed.items() if not n], SNAPSHOT_ROW)
     return report
+
+
+def rejoin_reissued_cards(spark: SparkSession, objects: DataFrame, landed: DataFrame, history: str) -> DataFrame:
+    """Write the price history with every card under its newest id; return the old and new ids."""
+    links = work_dir(spark, "reissued-cards")
+    reissued_cards(snapshot_members(objects, landed, extra_fields=True)).write.parquet(links)
+    found = spark.read.parquet(links)
+    write_partitions(rejoin_histories(price_snapshot(objects, landed), found), history)
+    return found
