@@ -10,6 +10,9 @@ Only the winning position of each filter gets a gradient, which keeps training
 cheap.  The cut between the classes is set for each language on texts left out of
 training and built into the score.  The language is guessed from the text's own
 function words.
+
+Embeddings start from how surely a word or its first bytes speak for a toxic text, so
+that a few hundred labelled texts are enough to find the telling words.
 """
 
 from __future__ import annotations
@@ -113,7 +116,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
 
 
-def train(sample: pa.Table, epochs: int = 10, least_steps: int = 900, least_texts: int = 4,
+def train(sample: pa.Table, epochs: int = 5, least_steps: int = 300, least_texts: int = 4,
           seed: int = 7, rate: float = 0.02) -> Network:
     """Fit a network on a table with columns ``text`` and ``label``; a fifth of it sets the cuts.
 
@@ -132,11 +135,13 @@ def train(sample: pa.Table, epochs: int = 10, least_steps: int = 900, least_text
     language = np.concatenate([p[2] for p in parts])
     texts = [p[0][a:b] for p in parts for a, b in zip(p[1][:-1], p[1][1:])]
     checked = rng.random(len(texts)) < 0.2
-    seen = np.zeros(BUCKETS, np.int32)
+    seen = np.zeros((2, BUCKETS), np.int32)  # learned texts of each class that hold a bucket
     for k in np.flatnonzero(~checked):
-        seen[np.unique(texts[k])] += 1
-    used = seen >= least_texts
+        seen[int(label[k] == 1), np.unique(texts[k])] += 1
+    used = seen.sum(0) >= least_texts
     net.embeddings[used] = rng.normal(0, 0.1, (used.sum(), SIZE))
+    net.embeddings[used, 0] = first_guess(seen[:, used], np.bincount(label[~checked] == 1, minlength=2))
+    net.filters[0][0, ::2] = 1  # the filters that start with a positive weight respond to it
     net.weights[:-1] = 0.5 * np.where(np.arange(len(net.weights) - 1) % 2, 1, -1)
     net.training = True
     batches = Adam(net, used, rate)
@@ -155,6 +160,15 @@ def train(sample: pa.Table, epochs: int = 10, least_steps: int = 900, least_text
     return net
 
 
+def first_guess(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How surely a bucket speaks for a toxic text: the log odds less twice their standard error, or 0.
+
+    ``seen`` counts the clean and the toxic texts that hold each bucket, ``texts`` all of them.
+    """
+    rates = np.log((seen + 0.5) / (texts[:, None] + 1))
+    return np.maximum(rates[1] - rates[0] - 2 * np.sqrt((1 / (seen + 0.5)).sum(0)), 0)
+
+
 def best_cut(logits: np.ndarray, label: np.ndarray, usual: float, least: int = 20) -> float:
     """The cut with the fewest errors, in the middle of the gap around it; ``usual`` if either class is rare."""
     if min((label == 1).sum(), (label == 0).sum()) < least:
