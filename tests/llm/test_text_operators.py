@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tidemark.llm import byte_bpe, html_text, licences, ngram_join, packing, quality, toxicity
-from tidemark.llm.licence_texts import MIT
+from tidemark.llm.licence_texts import APACHE_NOTICE, BSD_HEAD, BSD_NAMES, BSD_TAIL, MIT
 from tidemark.llm.sample_pages import sample_pages
 
 DOCS = "doc_id bigint, text string, id string, row int, n int"  # the last three clash with names used inside
@@ -103,6 +103,17 @@ def test_licences_are_found_in_any_spelling(spark):
     assert got == {(0, "MIT", "text", None), (1, "MIT", "line", 1)}
 
 
+def test_licences_are_found_inside_longer_texts(spark):
+    header = "/*\n * Copyright 2020 Some One\n" + "".join(f" * {line}\n" for line in APACHE_NOTICE.strip().splitlines()) + " */\nint main() {}\n"
+    readme = f"# Fox\n\nA tool. Permission is hereby granted to laugh.\n\n## Licence\n{MIT}\nThanks!\n{MIT}"
+    clauses = "".join(f"# {line}\n" for line in (BSD_HEAD + BSD_NAMES + BSD_TAIL).splitlines() if line) + "import fox\n"
+    texts = [header, readme, clauses, "x = 1\n# This file is licensed under the MIT License.\n", MIT, MIT.replace("free of charge", "for a fee") + "more",
+             "permission is hereby granted " * 3000]
+    got = sorted((r["doc_id"], r["licence"], r["scope"], r["line"]) for r in licences.scan_licences(docs(spark, texts, ODD)).collect())
+    assert got == [(0, "Apache-2.0", "part", None), (1, "MIT", "part", None), (2, "BSD-3-Clause", "part", None), (3, "MIT", "line", 1), (4, "MIT", "text", None)]
+    assert licences.scan_licences(docs(spark, [])).count() == 0
+
+
 def test_long_licences_are_found_as_whole_documents(spark):
     whole = {f.name.removesuffix(".txt").partition("_")[0]: f.read_text() for f in Path(licences.__file__).with_name("full_licences").iterdir()}
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} == set(whole)
@@ -129,6 +140,9 @@ def test_toxicity_network_learns_words_wherever_they_stand():
     net = toxicity.train(table(0, 1200))
     scores = np.concatenate([net.scores(*x) for x in toxicity.scan(table(1200, 1600)["text"].chunk(0))])
     assert ((scores >= toxicity.THRESHOLD) == np.array(label[1200:])).mean() > 0.97
+    few = toxicity.train(table(0, 200))
+    scores = np.concatenate([few.scores(*x) for x in toxicity.scan(table(1200, 1600)["text"].chunk(0))])
+    assert ((scores >= toxicity.THRESHOLD) == np.array(label[1200:])).mean() > 0.95
 
 
 def test_quality_tables_tell_junk_from_text():

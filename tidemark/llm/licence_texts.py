@@ -187,7 +187,9 @@ NAMES = {
 }
 
 OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under",
-            "This project is licensed under", "This software is released under", "SPDX-License-Identifier:"]
+            *[f"This {work} is {given} under" for work in ("project", "software", "file", "code", "library", "program", "repository", "package")
+              for given in ("licensed", "released", "distributed")],
+            "SPDX-License-Identifier:"]
 
 
 def notices(name: str) -> list[str]:
