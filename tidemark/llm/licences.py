@@ -10,6 +10,9 @@ are looked up as the known texts with that opening have.  Built-in functions onl
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,21 +59,22 @@ def known_digests(spark: SparkSession, texts: dict[str, list[str]] | None = None
         F.min(F.size(F.split("form", " "))).alias("words"))
 
 
-def texts_inside(form: Column, known: DataFrame) -> Column:
-    """The parts of a canonical text that begin like a known text and are as long as it."""
+def opening_lengths(known: DataFrame) -> dict[str, list[int]]:
+    """How many words the longer known texts have, by their opening."""
     lengths: dict[str, list[int]] = {}
     for row in known.where(F.col("words") >= LEAST_WORDS).select("opening", "words").distinct().collect():
         lengths.setdefault(row["opening"], []).append(row["words"])
-    if not lengths:
-        return F.array().cast("array<string>")
+    return lengths
+
+
+def texts_inside(words: Column, lengths: dict[str, list[int]]) -> Column:
+    """The parts of a canonical text that begin like a known text and are as long as it."""
     sizes = F.create_map(*[x for opening, own in sorted(lengths.items()) for x in (F.lit(opening), F.array(*map(F.lit, sorted(own))))])
-    words = F.split(form, " ")
     starts = F.filter(F.transform(words, lambda _, i: F.struct(
         (i + 1).alias("at"), F.try_element_at(sizes, F.array_join(F.slice(words, i + 1, F.lit(OPENING)), " ")).alias("sizes"))),
         lambda start: start["sizes"].isNotNull())
-    parts = F.flatten(F.transform(starts, lambda start: F.transform(
+    return F.flatten(F.transform(starts, lambda start: F.transform(
         start["sizes"], lambda n: F.array_join(F.slice(words, start["at"], n), " "))))
-    return F.when(form.rlike("|".join(sorted(lengths))), parts)
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None, text: str = "text",
@@ -94,7 +98,11 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, text: str = "
     none = F.array().cast("array<struct<scope:string,line:int,form:string>>")
     each_line = F.when(filled > 1, F.transform("lines", lambda line, i: candidate("line", i, one_spelling(line))))
     texts = lines.select("id", each_line.alias("each_line"), whole(F.col("lines")).alias("form"))
-    inside = F.transform(texts_inside(F.col("form"), known), lambda part: candidate("part", F.lit(None), part))
+    # only texts that hold an opening are split into words
+    lengths = opening_lengths(known)
+    begins = reduce(or_, [F.contains("form", F.lit(opening)) for opening in sorted(lengths)], F.lit(False))
+    texts = texts.select("*", F.when(begins, F.split("form", " ")).alias("words"))
+    inside = F.transform(texts_inside(F.col("words"), lengths), lambda part: candidate("part", F.lit(None), part)) if lengths else none
     forms = texts.select("id", F.inline(F.concat(
         F.array(candidate("text", F.lit(None), F.col("form"))), F.coalesce("each_line", none), F.coalesce(inside, none)))).where("form != ''")
     hits = forms.select("id", "scope", "line", F.sha2("form", 256).alias("digest")).join(
