@@ -72,7 +72,11 @@ def price_snapshot(spark, base):
 
 
 def quarantine_rejects(spark, base):
-    return N.quarantine_rejects(*_in(spark, base))
+    """Write rejected cards to a quarantine table, partitioned by snapshot_id, and read it back."""
+    from tidemark.plans.history_store import read_history, write_partitions
+    rejected, path = N.quarantine_rejects(*_in(spark, base)), S.work_dir(spark, "rejected-cards")
+    write_partitions(rejected, path)
+    return read_history(spark, path, rejected.schema)
 
 
 def project_observation(spark, base):
@@ -145,7 +149,10 @@ def read_imported(spark, path: str, position: str):
 
 
 def legacy_log_rejects(spark, base):
-    return L.legacy_log_rejects(_log(spark, base))
+    """Write rejected log lines to a quarantine table and read it back."""
+    path = S.work_dir(spark, "rejected-lines")
+    L.legacy_log_rejects(_log(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def format_timestamp(spark, base):
