@@ -51,6 +51,14 @@ def _partition_value(folder: str) -> str | None:
     return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
+def partition_ids(spark: SparkSession, path: str) -> list[str]:
+    """The snapshots that have a partition in the table at ``path``; none if it doesn't exist yet."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    return sorted(_partition_value(name) for name in names if name.startswith("snapshot_id="))
+
+
 def read_history(spark: SparkSession, path: str, schema: T.StructType = SNAPSHOT_ROW) -> DataFrame:
     """Read a partitioned history; snapshot_id comes from the folder names, as text."""
     df = spark.read.schema(_with_partition_last(schema)).format("parquet").load(path)

@@ -3,18 +3,14 @@
 Each landed bulk file arrives as a Parquet file of *landed records*: the
 file's metadata (a row of ``landed_files``) joined with each of its card
 objects, or with null pos and body when the file holds no objects.  New
-files are picked up by a file stream; every micro-batch hands its records to
-a handler, which rebuilds each snapshot the batch touches *whole*, from a
-batch read of the landing folder, and writes it with per-snapshot overwrite.
-A snapshot whose shards arrive in several batches is therefore rebuilt each
-time and written once in its final form, a repeated micro-batch after a
-restart writes the same partitions again, and the checkpoint records which
-files were consumed.
+files are picked up by a file stream, and the checkpoint records which files
+were consumed.  Every micro-batch hands its records to a handler, which
+decodes them once (see ``tidemark.streaming.arrivals``) and writes its results
+with per-snapshot overwrite, so a micro-batch repeated after a restart writes
+the same partitions again.
 
 The landing folder is partitioned by snapshot_id (``snapshot_id=<id>/``, as
-``append_landing`` writes it), so rebuilding a snapshot reads only that
-snapshot's folder: the work of a micro-batch grows with the snapshots it
-touches, not with everything landed before it.
+``append_landing`` writes it), so single snapshots can be read from it.
 """
 
 from __future__ import annotations
@@ -41,14 +37,22 @@ LANDED_RECORD = T.StructType([
 FILE_COLUMNS = ("file_id", "snapshot_id", "download_uri", "shard", "layout", "landed_at", "byte_size")
 
 
-def landed_records(objects: DataFrame, landed: DataFrame) -> DataFrame:
-    """Landed records of the given files: metadata with each object, or one row with null body."""
-    return landed.join(objects, "file_id", "left").select(*[f.name for f in LANDED_RECORD.fields])
+def landed_records(objects: DataFrame, landed: DataFrame, *more: str) -> DataFrame:
+    """Landed records of the given files: metadata with each object, or one row with null body.
+
+    ``more`` names further columns of ``landed`` to keep.  Files are few beside their
+    cards, so they are sent to the cards, which are not shuffled.
+    """
+    names = [*LANDED_RECORD.names, *more]
+    filled = objects.select("file_id", "pos", "body").join(F.broadcast(landed), "file_id")
+    empty = landed.join(F.broadcast(objects.select("file_id").distinct()), "file_id", "left_anti").select(
+        "*", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("body"))
+    return filled.select(*names).unionByName(empty.select(*names))
 
 
-def append_landing(records: DataFrame, landing: str) -> None:
-    """Land records in the landing folder, one sub-folder per snapshot_id."""
-    records.write.mode("append").partitionBy("snapshot_id").parquet(landing)
+def append_landing(records: DataFrame, landing: str, *above: str) -> None:
+    """Land records in the landing folder, one sub-folder per snapshot_id, below those of the columns ``above``."""
+    records.write.mode("append").partitionBy(*above, "snapshot_id").parquet(landing)
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,26 +66,26 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 _PLAIN_ID = re.compile(r"[A-Za-z0-9_.\-]+")
 
 
-def read_landing(spark: SparkSession, landing: str, snapshot_ids: list[str] | None = None) -> DataFrame:
-    """Landed records, read from the folders of ``snapshot_ids`` only when given.
+def read_folders(spark: SparkSession, path: str, schema: T.StructType | str, snapshot_ids: list[str] | None = None) -> DataFrame:
+    """A table partitioned by snapshot_id, read from the folders of ``snapshot_ids`` only when given.
 
-    Naming the folders spares listing every snapshot folder of the landing,
+    Naming the folders spares listing every snapshot folder of the table,
     which grows with each day landed.
     """
-    reader = spark.read.schema(LANDED_RECORD)
+    reader = spark.read.schema(schema)
     if snapshot_ids is None:
-        return reader.parquet(landing)
+        return reader.parquet(path)
     if snapshot_ids and all(_PLAIN_ID.fullmatch(s) for s in snapshot_ids):
-        df = reader.option("basePath", landing).parquet(
-            *[f"{landing.rstrip('/')}/snapshot_id={s}" for s in snapshot_ids])
+        df = reader.option("basePath", path).parquet(
+            *[f"{path.rstrip('/')}/snapshot_id={s}" for s in snapshot_ids])
     else:
-        df = reader.parquet(landing)
+        df = reader.parquet(path)
     return df.where(F.col("snapshot_id").isin(snapshot_ids))
 
 
-def batch_snapshots(batch: DataFrame) -> list[str]:
-    """Distinct snapshot ids of a micro-batch (one row per snapshot, so small)."""
-    return sorted(r[0] for r in batch.select("snapshot_id").distinct().collect())
+def read_landing(spark: SparkSession, landing: str, snapshot_ids: list[str] | None = None) -> DataFrame:
+    """Landed records, of ``snapshot_ids`` only when given."""
+    return read_folders(spark, landing, LANDED_RECORD, snapshot_ids)
 
 
 def run_landing_stream(spark: SparkSession, landing: str, checkpoint: str,
