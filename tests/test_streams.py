@@ -44,3 +44,11 @@ def test_latest_prices_build_on_kept_cards(spark, scratch):
         lambda: spark.read.parquet(streams.latest_version(spark, f"{scratch}/state/current")).select("id", "snapshot_id", "usd"))
     first = [("a", ONE, 1.0), ("b", ONE, 5.0)]
     assert seen == [first, [("a", TWO, 2.0), first[1]], [("a", TWO, 2.0), first[1], ("c", ONE, 3.0)], [*first, ("c", ONE, 3.0)]]
+
+
+def test_price_alerts_build_on_kept_cards(spark, scratch):
+    seen = after_each_arrival(
+        spark, scratch,
+        lambda landing, checkpoint: streams.stream_price_alerts(spark, landing, f"{scratch}/state", f"{scratch}/alerts", checkpoint),
+        lambda: spark.read.schema(streams.ALERT_ROW).parquet(f"{scratch}/alerts").select("snapshot_id", "id", "pct"))
+    assert seen == [[], [(TWO, "a", 1.0)], [(TWO, "a", 1.0)], []]
