@@ -52,3 +52,10 @@ def test_price_alerts_build_on_kept_cards(spark, scratch):
         lambda landing, checkpoint: streams.stream_price_alerts(spark, landing, f"{scratch}/state", f"{scratch}/alerts", checkpoint),
         lambda: spark.read.schema(streams.ALERT_ROW).parquet(f"{scratch}/alerts").select("snapshot_id", "id", "pct"))
     assert seen == [[], [(TWO, "a", 1.0)], [(TWO, "a", 1.0)], []]
+
+
+def test_snapshot_counts_build_on_kept_cards(spark, scratch):
+    seen = after_each_arrival(
+        spark, scratch, lambda landing, checkpoint: streams.stream_snapshot_counts(spark, landing, f"{scratch}/out", checkpoint),
+        lambda: spark.read.schema("rows bigint, files bigint, snapshot_id string").parquet(f"{scratch}/out"))
+    assert seen == [[(2, 1, ONE)], [(1, 1, TWO), (2, 1, ONE)], [(1, 1, TWO), (3, 3, ONE)], [(3, 3, ONE)]]
