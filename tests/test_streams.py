@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 
 from tests.fixtures import card, landed, objects, ts
+from tidemark.plans.history_store import read_history
 from tidemark.streaming import jobs as streams
 from tidemark.streaming.landing import append_landing, landed_records
 
@@ -54,6 +55,18 @@ def test_price_alerts_build_on_kept_cards(spark, scratch):
     assert seen == [[], [(TWO, "a", 1.0)], [(TWO, "a", 1.0)], []]
 
 
+def test_history_builds_on_kept_cards(spark, scratch):
+    seen = after_each_arrival(
+        spark, scratch,
+        lambda landing, checkpoint: streams.ingest_incremental(
+            spark, landing, f"{scratch}/history", f"{scratch}/quarantine", f"{scratch}/corrupt", checkpoint),
+        lambda: read_history(spark, f"{scratch}/history").select("snapshot_id", "id"))
+    first = [(ONE, "a"), (ONE, "b")]
+    assert seen == [first, [*first, (TWO, "a")], [*first, (ONE, "c"), (TWO, "a")], [*first, (ONE, "c")]]
+    rejected = spark.read.schema(streams.REJECT_ROW).parquet(f"{scratch}/quarantine").collect()
+    assert [(r.file_id, r.pos, r.reason) for r in rejected] == [(4, 1, "bad_prices")]
+
+
 def test_snapshot_counts_build_on_kept_cards(spark, scratch):
     seen = after_each_arrival(
         spark, scratch, lambda landing, checkpoint: streams.stream_snapshot_counts(spark, landing, f"{scratch}/out", checkpoint),
