@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import shutil
 
+import pytest
+
 from tests.fixtures import card, landed, objects, ts
 from tidemark.plans.history_store import read_history
 from tidemark.streaming import jobs as streams
+from tidemark.streaming.arrivals import take_in
 from tidemark.streaming.landing import append_landing, landed_records
 
 ONE, TWO = "20250701T080000", "20250702T080000"
@@ -72,3 +75,23 @@ def test_snapshot_counts_build_on_kept_cards(spark, scratch):
         spark, scratch, lambda landing, checkpoint: streams.stream_snapshot_counts(spark, landing, f"{scratch}/out", checkpoint),
         lambda: spark.read.schema("rows bigint, files bigint, snapshot_id string").parquet(f"{scratch}/out"))
     assert seen == [[(2, 1, ONE)], [(1, 1, TWO), (2, 1, ONE)], [(1, 1, TWO), (3, 3, ONE)], [(3, 3, ONE)]]
+
+
+def test_results_are_settled_once_for_all_batches_and_again_after_a_failure(spark, scratch):
+    files = landed(spark, [(f, run_id, "u", f, "array", ts(2), 1) for f, run_id in ((1, ONE), (2, ONE), (3, TWO))])
+    cards = objects(spark, [(f, 0, price("a", "1.00")) for f in (1, 2, 3)])
+    append_landing(landed_records(cards, files).repartition(3, "file_id"), f"{scratch}/landing")
+    calls = []
+
+    def settle(found, first, last):
+        calls.append((sorted((s["snapshot_id"], s["rows"]) for s in found), first, last))
+        if len(calls) == 1:
+            raise OSError("made up: the results could not be written")
+
+    with pytest.raises(OSError):
+        take_in(spark, f"{scratch}/landing", f"{scratch}/checkpoint", settle, files_per_batch=1)
+    for _ in range(2):  # the second start finds nothing left to do
+        take_in(spark, f"{scratch}/landing", f"{scratch}/checkpoint", settle, files_per_batch=1)
+    batches = len(spark.read.parquet(f"{scratch}/landing").inputFiles())
+    assert batches > 1
+    assert calls == [([(ONE, 2), (TWO, 1)], 0, batches - 1)] * 2

@@ -4,10 +4,9 @@ Each landed bulk file arrives as a Parquet file of *landed records*: the
 file's metadata (a row of ``landed_files``) joined with each of its card
 objects, or with null pos and body when the file holds no objects.  New
 files are picked up by a file stream, and the checkpoint records which files
-were consumed.  Every micro-batch hands its records to a handler, which
-decodes them once (see ``tidemark.streaming.arrivals``) and writes its results
-with per-snapshot overwrite, so a micro-batch repeated after a restart writes
-the same partitions again.
+were consumed.  ``tidemark.streaming.arrivals`` decodes the records once and
+keeps them by snapshot and micro-batch, so a micro-batch repeated after a
+restart writes the same partitions again.
 
 The landing folder is partitioned by snapshot_id (``snapshot_id=<id>/``, as
 ``append_landing`` writes it), so single snapshots can be read from it.
@@ -16,7 +15,6 @@ The landing folder is partitioned by snapshot_id (``snapshot_id=<id>/``, as
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,14 +86,9 @@ def read_landing(spark: SparkSession, landing: str, snapshot_ids: list[str] | No
     return read_folders(spark, landing, LANDED_RECORD, snapshot_ids)
 
 
-def run_landing_stream(spark: SparkSession, landing: str, checkpoint: str,
-                       handler: Callable[[DataFrame, int], None], files_per_batch: int | None = None) -> None:
-    """Consume every landed file not yet in the checkpoint, in micro-batches, then stop."""
+def read_landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of landed records, in micro-batches of up to ``files_per_batch`` files when given."""
     reader = spark.readStream.schema(LANDED_RECORD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing)
-    q = (stream.writeStream.foreachBatch(handler)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    return reader.parquet(landing)
