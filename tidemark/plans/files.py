@@ -10,6 +10,7 @@ from tidemark.operators.manifests import DEFAULT_DATASET, first_entry, manifest_
 from tidemark.plans.history_store import write_partitions
 from tidemark.plans.ingestion import backfill_history
 from tidemark.sources.card_files import read_card_objects
+from tidemark.sources.log_files import read_records
 from tidemark.sources.responses import parse_bodies
 
 
@@ -44,13 +45,14 @@ def resolve_manifest_files(spark: SparkSession, path: str, dataset: str = DEFAUL
 def read_log_file(spark: SparkSession, path: str) -> DataFrame:
     """Records of a CSV log file as text, with ``line_no`` from 1 after the first header line.
 
-    Cut lines come with nulls for what they lack.  Quoted line breaks keep such a file in one
-    task, and so its records are numbered in order without a shuffle.
+    Cut lines come with nulls for what they lack.  Many tasks read the file at once.
     """
     schema = ", ".join(f"`{c}` string" for c in L.LOG_COLUMNS)
-    lines = (spark.read.schema(schema).option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE")
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    return lines.withColumn("line_no", F.monotonically_increasing_id()).where("line_no > 0")
+    options = {"multiLine": "true", "lineSep": "\n", "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+    records = read_records(spark, path).where("record > 0")
+    # a generator's output is finished, so later filters don't parse the record again for each field
+    return records.select(F.inline(F.array(F.from_csv("value", schema, options))), F.col("record").alias("line_no"))
 
 
 def import_log(log: DataFrame, history: str, quarantine: str, position: str = "line_id") -> None:
