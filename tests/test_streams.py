@@ -5,12 +5,13 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.fixtures import card, landed, objects, ts
 from tidemark.plans.history_store import read_history
 from tidemark.streaming import jobs as streams
 from tidemark.streaming.arrivals import take_in
-from tidemark.streaming.landing import append_landing, landed_records
+from tidemark.streaming.landing import append_landing, landed_records, read_landing
 
 ONE, TWO = "20250701T080000", "20250702T080000"
 
@@ -95,3 +96,12 @@ def test_results_are_settled_once_for_all_batches_and_again_after_a_failure(spar
     batches = len(spark.read.parquet(f"{scratch}/landing").inputFiles())
     assert batches > 1
     assert calls == [([(ONE, 2), (TWO, 1)], 0, batches - 1)] * 2
+
+
+def test_a_large_landed_file_is_read_by_many_tasks(spark, scratch):
+    noise = F.expr("array_join(transform(sequence(1, 16), i -> sha2(concat(id, ' ', i), 256)), '')")
+    cards = spark.range(0, 12_000, 1, 1).select(F.lit(1).alias("file_id"), F.col("id").alias("pos"),
+                                                F.concat(F.lit('{"id": "'), noise, F.lit('"}')).alias("body"))
+    append_landing(landed_records(cards, landed(spark, [(1, ONE, "u", 0, "array", ts(1), 1)])), f"{scratch}/landing")
+    read = read_landing(spark, f"{scratch}/landing").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(read) > 1 and sum(r["count"] for r in read) == 12_000

@@ -32,6 +32,8 @@ LANDED_RECORD = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+ROW_GROUP_BYTES = 4 * 1024 * 1024  # of a landed file
+
 FILE_COLUMNS = ("file_id", "snapshot_id", "download_uri", "shard", "layout", "landed_at", "byte_size")
 
 
@@ -49,8 +51,13 @@ def landed_records(objects: DataFrame, landed: DataFrame, *more: str) -> DataFra
 
 
 def append_landing(records: DataFrame, landing: str, *above: str) -> None:
-    """Land records in the landing folder, one sub-folder per snapshot_id, below those of the columns ``above``."""
-    records.write.mode("append").partitionBy(*above, "snapshot_id").parquet(landing)
+    """Land records in the landing folder, one sub-folder per snapshot_id, below those of the columns ``above``.
+
+    Row groups are small, since a row group is read by one task: the cards of a large
+    file are then decoded by many.
+    """
+    (records.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
+     .partitionBy(*above, "snapshot_id").parquet(landing))
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
