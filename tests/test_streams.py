@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,12 @@ def test_a_large_landed_file_is_read_by_many_tasks(spark, scratch):
     append_landing(landed_records(cards, landed(spark, [(1, ONE, "u", 0, "array", ts(1), 1)])), f"{scratch}/landing")
     read = read_landing(spark, f"{scratch}/landing").groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert len(read) > 1 and sum(r["count"] for r in read) == 12_000
+
+
+def test_landed_bodies_are_written_without_dictionary(spark, scratch):
+    rows = landed(spark, [(1, ONE, "u", 0, "array", ts(1), 1)])
+    append_landing(landed_records(objects(spark, [(1, k, price("a", "1.00")) for k in range(50)]), rows), f"{scratch}/landing")
+    for file in glob.glob(f"{scratch}/landing/*/*.parquet"):
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        columns = [group.column(i) for i in range(group.num_columns)]
+        assert not any(c.has_dictionary_page for c in columns if c.path_in_schema == "body")

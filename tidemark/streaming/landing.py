@@ -54,9 +54,9 @@ def append_landing(records: DataFrame, landing: str, *above: str) -> None:
     """Land records in the landing folder, one sub-folder per snapshot_id, below those of the columns ``above``.
 
     Row groups are small, since a row group is read by one task: the cards of a large
-    file are then decoded by many.
+    file are then decoded by many.  Bodies are long texts, for which no dictionary is tried.
     """
-    (records.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
+    (records.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.enable.dictionary#body", "false")
      .partitionBy(*above, "snapshot_id").parquet(landing))
 
 
